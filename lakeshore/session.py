@@ -7,6 +7,7 @@ storage that survives the loss of any executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +42,10 @@ def apply_required_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this application.
 
-    Uses the folder Spark already has, else ``spark.checkpoint.dir``; fails
-    when neither is set, since a machine-local fallback would not survive
-    executor loss on a cluster.
+    Uses the folder Spark already has, else ``spark.checkpoint.dir``.  When
+    neither is set, a session with a ``local`` master (one machine, nothing to
+    lose) gets a fresh temporary folder; any other session fails, since a
+    machine-local folder would not survive executor loss on a cluster.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,7 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        configured = tempfile.mkdtemp(prefix="lakeshore-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
