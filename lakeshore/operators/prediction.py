@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -185,10 +184,20 @@ def fit_underperformance_model(labelled: DataFrame, reg_param: float = 0.01) ->
 
 
 def score(model: PipelineModel, rows: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
-    """``rows`` with ``underperform_probability`` and ``predicted_underperforming``."""
-    scored = model.transform(_features(rows))
-    probability = vector_to_array("_probability")[1]
-    helpers = [c for c in scored.columns if c.startswith("_")]
-    return scored.withColumn("underperform_probability", F.round(probability, 6)).withColumn(
+    """``rows`` with ``underperform_probability`` and ``predicted_underperforming``.
+
+    The fitted imputation values, coefficients and intercept (one number
+    per input) are written into a plain column expression, so scoring runs
+    inside whole-stage code generation with no model object in the tasks.
+    """
+    imputer, _, regression = model.stages
+    logged, plain = _input_columns()
+    fills = imputer.surrogateDF.first().asDict()
+    inputs = [F.col(c) for c in logged] + [F.coalesce(F.col(c), F.lit(float(fills[c]))) for c in plain]
+    margin = F.lit(float(regression.intercept))
+    for weight, value in zip(regression.coefficients.toArray(), inputs):
+        margin = margin + F.lit(float(weight)) * value
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    return _features(rows).withColumn("underperform_probability", F.round(probability, 6)).withColumn(
         "predicted_underperforming", F.col("underperform_probability") >= threshold
-    ).drop(*helpers)
+    ).drop(*logged, *plain)

@@ -11,6 +11,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from lakeshore.operators import prediction
@@ -176,3 +177,17 @@ def test_model_beats_the_majority_guess_on_held_out_months(spark):
     assert accuracy >= 0.85
     assert accuracy > majority
     labelled.unpersist()
+
+
+def test_expression_scores_equal_the_model_transform(spark):
+    labelled = prediction.label_next_month(_grid(spark)).cache()
+    model = prediction.fit_underperformance_model(labelled)
+    rows = labelled.filter(F.col("month") >= dt.date(2023, 12, 1))
+    ours = prediction.score(model, rows).select("store_id", "month", "underperform_probability")
+    spark_ml = model.transform(prediction._features(rows)).select(
+        "store_id", "month", vector_to_array("_probability")[1].alias("p")
+    )
+    joined = ours.join(spark_ml, ["store_id", "month"]).toPandas()
+    assert len(joined) == rows.count()
+    assert (joined.underperform_probability - joined.p).abs().max() < 1e-5
+    labelled.unpersist()
