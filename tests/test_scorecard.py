@@ -81,3 +81,30 @@ def test_store_history_has_one_current_version_and_no_overlaps(odd_lake):
         ordered = sorted(versions, key=lambda v: v["valid_from"])
         for earlier, later in zip(ordered, ordered[1:]):
             assert earlier["valid_to"] is not None and earlier["valid_to"] <= later["valid_from"], store
+
+
+def test_weekday_profile_matches_the_facts(spark, odd_folder, odd_lake):
+    import datetime as dt
+
+    from lakeshore.plans import facts as fact_jobs
+
+    got = {r["day_of_week"]: r for r in fact_jobs.weekday_activity_profile(spark, odd_folder).collect()}
+    assert sorted(got) == list(range(1, 8))
+
+    def weekday(key: int) -> int:
+        day = dt.date(key // 10000, key // 100 % 100, key % 100)
+        return (day.isoweekday() % 7) + 1  # Sunday is 1
+
+    orders = odd_lake.fact_orders.select("date_key", "order_value").collect()
+    reviews = odd_lake.fact_reviews.select("date_key").collect()
+    traffic = odd_lake.fact_traffic.select("date_key", "anomaly_label").collect()
+    for day in range(1, 8):
+        mine = [r for r in orders if r["date_key"] is not None and weekday(r["date_key"]) == day]
+        revenue = sum(Decimal(repr(float(r["order_value"]))) for r in mine if r["order_value"] is not None)
+        assert got[day]["orders"] == len(mine)
+        if mine:
+            assert got[day]["revenue"] == float(revenue.quantize(Decimal("0.01"), ROUND_HALF_UP))
+        assert got[day]["reviews"] == sum(1 for r in reviews if r["date_key"] is not None and weekday(r["date_key"]) == day)
+        readings = [r for r in traffic if r["date_key"] is not None and weekday(r["date_key"]) == day]
+        assert got[day]["observations"] == len(readings)
+        assert got[day]["anomalies"] == sum(1 for r in readings if r["anomaly_label"] == 1)
