@@ -2,7 +2,8 @@
 
 :class:`Lake` builds each layer on first use and keeps it for the rest of
 the job, so a job that needs the scorecard and the audit plans each layer
-once.  Layers whose plans branch many times (store ranks, mappings, the
+once.  Layers whose plans branch many times (the tagged silver feeds, whose
+parsing every later layer would otherwise repeat, store ranks, mappings, the
 store history) are materialised in the checkpoint folder.
 """
 
@@ -54,7 +55,7 @@ class Lake:
 
     @cached_property
     def orders_tagged(self) -> DataFrame:
-        return cleanse.tag_quality(self.orders_shredded, cleanse.order_rule())
+        return materialize(cleanse.tag_quality(self.orders_shredded, cleanse.order_rule()), "orders-tagged")
 
     @cached_property
     def orders_clean(self) -> DataFrame:
@@ -62,7 +63,7 @@ class Lake:
 
     @cached_property
     def reviews_tagged(self) -> DataFrame:
-        return cleanse.clean_reviews(cleanse.normalize_column_names(self.reviews_landed))
+        return materialize(cleanse.clean_reviews(cleanse.normalize_column_names(self.reviews_landed)), "reviews-tagged")
 
     @cached_property
     def reviews_clean(self) -> DataFrame:
@@ -70,7 +71,7 @@ class Lake:
 
     @cached_property
     def traffic_tagged(self) -> DataFrame:
-        return cleanse.clean_traffic(self.traffic_landed)
+        return materialize(cleanse.clean_traffic(self.traffic_landed), "traffic-tagged")
 
     @cached_property
     def traffic_clean(self) -> DataFrame:
