@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeshore.llm import simhash
+from lakeshore.llm import decontaminate, mixing, simhash
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,3 +15,17 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicate_groups(documents(spark, folder)).select("doc_id", "fingerprint", "component_id")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is benchmark text, and from which items."""
+    found = decontaminate.find_passages(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), decontaminate.is_contaminated().alias("contaminated"),
+    )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mixture of sources takes."""
+    return mixing.Mixture(documents(spark, folder)).taken().select("doc_id", "size", "source_size", "target", "taken")
