@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontaminate, mixing, simhash
+from lakeshore.llm import decontaminate, language, licenses, mixing, simhash
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def fold(folds: int) -> Column:
+    """The document's fold, from the checksum of its id; a NULL id counts as empty text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicate_groups(documents(spark, folder)).select("doc_id", "fingerprint", "component_id")
@@ -29,3 +34,18 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mixture of sources takes."""
     return mixing.Mixture(documents(spark, folder)).taken().select("doc_id", "size", "source_size", "target", "taken")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence phrases and notices of every document."""
+    found = licenses.scan_licenses(documents(spark, folder))
+    joined = [F.array_join(f"licenses.{name}", ",").alias(name) for name in ("base_labels", "labels")]
+    return found.select("doc_id", *[f"licenses.{name}" for name in ("n_words", "n_base", "first_word", "last_word")], *joined, "licenses.score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; one fold in three is held out."""
+    docs = documents(spark, folder)
+    held_out = fold(3) == 1
+    guessed = language.identify_language(docs, language.train_language_model(docs.where(~held_out)))
+    return guessed.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
