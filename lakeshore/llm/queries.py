@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontaminate, language, licenses, mixing, simhash
+from lakeshore.llm import decontaminate, language, licenses, mixing, secrets, simhash, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +49,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(3) == 1
     guessed = language.identify_language(docs, language.train_language_model(docs.where(~held_out)))
     return guessed.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document; one fold in five is held out."""
+    docs = documents(spark, folder)
+    held_out = fold(5) == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.train_toxicity_model(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "toxicity.score", (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every possible credential in the documents, masked, with its verdict."""
+    judged = secrets.scan_secrets(documents(spark, folder))
+    masked = F.concat(F.left("value", F.lit(4)), F.repeat(F.lit("*"), F.length("value") - 4))
+    return judged.select("doc_id", "number", masked.alias("value"), F.length("value").alias("length"), "probability", "is_secret")
