@@ -171,3 +171,20 @@ class Mixture:
         sums = self.pieces.groupBy("source_no", "start").agg(F.sum(F.col("last") - F.col("first")).alias("sum"))
         joined = self.documents.join(sums, ["source_no", "start"], "left")
         return joined.withColumn("taken", F.when(F.col("size") > 0, F.coalesce("sum", F.lit(0))).otherwise(F.lit(0)).cast("long")).drop("sum")
+
+
+def mixture_rows(docs: DataFrame) -> DataFrame:
+    """The mixture itself: a row for every document and pass that it takes.
+
+    Rows have the input columns and ``mixture``, a struct of the first
+    ``slot`` in the schedule, the ``pass`` and the number of ``words``.  A
+    document that the schedule takes in part has only those words as its text.
+    """
+    parts = Mixture(docs).pieces.groupBy("source_no", "start", "row_key", "pass").agg(F.min("slot").alias("slot"), F.min("first").alias("first"), F.max("last").alias("last"))
+    words = (F.col("last") - F.col("first")).alias("words")
+    parts = parts.select(F.col("row_key").alias("_row_key"), "first", F.struct("slot", "pass", words).alias("_mixture"))
+    parts = parts.withColumnRenamed("first", "_first")
+    rows = docs.withColumn("_row_key", F.xxhash64(*[F.col(c) for c in docs.columns])).dropDuplicates(["_row_key"]).join(parts, "_row_key")
+    taken = F.slice(F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0)), (F.col("_first") + 1).cast("int"), F.col("_mixture.words").cast("int"))
+    text = F.when(F.col("_mixture.words") == word_count(F.col("text")), F.col("text")).otherwise(F.array_join(taken, " "))
+    return rows.withColumn("text", text).withColumn("mixture", F.col("_mixture")).drop("_row_key", "_first", "_mixture")
