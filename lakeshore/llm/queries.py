@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontaminate, language, licenses, mixing, secrets, simhash, toxicity
+from lakeshore.llm import decontaminate, language, licenses, mixing, repeats, secrets, simhash, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +66,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     judged = secrets.scan_secrets(documents(spark, folder))
     masked = F.concat(F.left("value", F.lit(4)), F.repeat(F.lit("*"), F.length("value") - 4))
     return judged.select("doc_id", "number", masked.alias("value"), F.length("value").alias("length"), "probability", "is_secret")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of earlier documents."""
+    found = repeats.remove_repeats(documents(spark, folder))
+    return found.select("doc_id", *[F.col(f"repeats.{name}") for name in ("n_bytes", "n_removed", "n_spans")], F.col("repeats.sha256").alias("kept_sha256"))
