@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # Plain decimal text: optional sign, digits with an optional fraction.
 # Exponents ('1e2'), words ('n/a') and empty text do not qualify.
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # Layout of the road-traffic timestamps.
@@ -38,11 +39,12 @@ def plain_double(c: Column | str) -> Column:
 def truncated_int(c: Column | str, target: str = "int") -> Column:
     """Plain decimal text truncated toward zero ('4.7' -> 4), else NULL.
 
-    The text goes through an exact decimal, so no binary rounding can move a
-    value across an integer boundary.
+    Only the digits before the point are read, so no rounding can move a value
+    across an integer boundary.
     """
     c = _col(c)
-    return F.when(is_plain_decimal(c), c.try_cast("decimal(38,10)").try_cast(target))
+    whole = F.regexp_extract(c, r"^([+-]?[0-9]*)", 1)
+    return F.when(is_plain_decimal(c), F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast(target)))
 
 
 def digits_only_long(c: Column | str) -> Column:
@@ -66,8 +68,12 @@ def utc_timestamp(c: Column | str, fmt: str = TRAFFIC_TIME_FORMAT) -> Column:
 
 
 def iso_instant(c: Column | str) -> Column:
-    """ISO-8601 instant text (``2023-01-01T02:02:12.2+00:00``) as timestamp."""
-    return _col(c).try_cast("timestamp")
+    """ISO-8601 instant text (``2023-01-01T02:02:12.2+00:00``) as timestamp.
+
+    Text without a date, a time of day or an offset names no instant: NULL.
+    """
+    c = _col(c)
+    return F.when(c.rlike(INSTANT_PATTERN), c.try_cast("timestamp"))
 
 
 def text_date(c: Column | str) -> Column:

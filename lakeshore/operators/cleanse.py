@@ -236,7 +236,9 @@ def shred_orders(bronze: DataFrame, payload_column: str = "raw_payload") -> Data
     def p(name: str) -> Column:
         return F.col("_payload").getField(name)
 
-    is_valid = F.col(payload_column).isNotNull() & p(_CORRUPT).isNull()
+    # The parser takes blank text for no record and stops after the first object.
+    whole = F.col(payload_column).rlike(r"(?s)^\s*([^{\s].*|\{.*\}\s*)$")
+    is_valid = F.col(payload_column).isNotNull() & p(_CORRUPT).isNull() & whole
     typed: list[Column] = [F.col(c) for c in bronze.columns]
     typed.append(is_valid.alias("is_valid_json"))
     typed += [p(n).alias(n) for n in ORDER_TEXT_FIELDS]

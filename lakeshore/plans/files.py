@@ -141,14 +141,19 @@ def land_traffic_files(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select(*cleanse.TRAFFIC_FIELDS, *landing.LINEAGE_COLUMNS)
 
 
+# Longer ages, about two thousand years, lie before any calendar date.
+LONGEST_AGE = {"hour": 17_000_000, "day": 700_000, "week": 100_000, "month": 23_000, "year": 1_900}
+
+
 def review_instant(review_time: Column, landed_at: Column) -> Column:
     """Landing time minus the relative review time; NULL when it does not parse."""
     amount_text = F.regexp_extract(review_time, RELATIVE_TIME_PATTERN, 1)
     unit = F.lower(F.regexp_extract(review_time, RELATIVE_TIME_PATTERN, 2))
     amount = F.when(F.lower(amount_text).isin("a", "an"), F.lit(1)).otherwise(amount_text.try_cast("int"))
     back = -amount
+    longest = F.create_map(*[F.lit(x) for pair in LONGEST_AGE.items() for x in pair])
     return (
-        F.when(~review_time.rlike(RELATIVE_TIME_PATTERN), F.lit(None).cast("timestamp"))
+        F.when(~review_time.rlike(RELATIVE_TIME_PATTERN) | (amount > longest[unit]), F.lit(None).cast("timestamp"))
         .when(unit == "hour", F.timestamp_add("HOUR", back, landed_at))
         .when(unit == "day", F.timestamp_add("DAY", back, landed_at))
         .when(unit == "week", F.timestamp_add("WEEK", back, landed_at))
@@ -204,7 +209,7 @@ def exact_traffic_sample(spark: SparkSession, folder: str, n: int = 20_000, seed
     path = new_workspace(spark, "traffic-sample")
     write_headed_csv(sample, path)
     return (
-        spark.read.option("header", True).option("multiLine", False)
+        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .schema(", ".join(f"`{c}` string" for c in cleanse.TRAFFIC_FIELDS)).csv(path)
     )

@@ -11,10 +11,14 @@ from that raw table, so they see every position once as well.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakeshore.operators import cleanse
 from lakeshore.sources import messages as msg
@@ -199,25 +203,54 @@ def monitor_lateness(spark: SparkSession, raw_table: str, output: str, checkpoin
     )
 
 
-DEDUP_WATERMARK = "48 hours"
+DEDUP_HOURS = 48
+DEDUP_COLUMNS = "order_id string, event_time timestamp, kafka_partition int, kafka_offset bigint"
 
 
-def orders_within_watermark(raw: DataFrame, delay: str = DEDUP_WATERMARK) -> DataFrame:
-    """Valid order messages with repeated order ids dropped inside the watermark.
+def keep_spaced_orders(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keeps an order's messages that no kept one lies within 48 hours of.
 
-    The watermark trails the largest event time seen by ``delay``.  A message
-    is dropped when a kept message with the same order id is still held in
-    state; state for a kept message lasts until the watermark passes its
-    event time plus ``delay``, so no two kept rows of one order id are less
-    than ``delay`` apart, and an order id seen once is kept unless it is
-    already behind the watermark when it arrives.  Messages behind the
-    watermark may be dropped.
+    The state holds the kept event times, in microseconds, that a message
+    still in the watermark can be near.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
+    near = DEDUP_HOURS * 3_600_000_000
+    kept = list(state.get[0]) if state.exists else []
+    rows = pd.concat(list(batches)).sort_values(["kafka_partition", "kafka_offset"])
+    times = rows["event_time"].to_numpy("datetime64[us]").astype("int64").tolist()
+    chosen = []
+    for time in times:
+        chosen.append(all(abs(time - other) > near for other in kept))
+        if chosen[-1]:
+            kept.append(time)
+    watermark = state.getCurrentWatermarkMs()
+    kept = [time for time in kept if time + near >= watermark * 1000]
+    if kept:
+        state.update((kept,))
+        state.setTimeoutTimestamp(max(watermark, (max(kept) + near) // 1000) + 1)
+    elif state.exists:
+        state.remove()
+    yield rows.loc[chosen, ["order_id", "event_time", "kafka_partition", "kafka_offset"]]
+
+
+def orders_within_watermark(raw: DataFrame) -> DataFrame:
+    """Valid order messages without repeats of an order id within 48 hours.
+
+    A message is dropped only if a kept one with the same order id lies within
+    48 hours of its event time, however the stream is cut into batches.
+    Messages behind the watermark, 48 hours before the latest event, may be
+    dropped.  Messages without an order id repeat nothing and are grouped by
+    their position.
     """
     shredded = cleanse.shred_orders(raw).filter(F.col("is_valid_json") & F.col("event_time").isNotNull())
+    position = F.when(F.col("order_id").isNull(), F.concat_ws("/", "kafka_partition", "kafka_offset"))
     return (
-        shredded.select("order_id", "event_time", "kafka_partition", "kafka_offset")
-        .withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(["order_id"])
+        shredded.select("order_id", "event_time", "kafka_partition", "kafka_offset", position.alias("position"))
+        .withWatermark("event_time", f"{DEDUP_HOURS} hours")
+        .groupBy("order_id", "position")
+        .applyInPandasWithState(keep_spaced_orders, DEDUP_COLUMNS, "kept array<bigint>", "append", GroupStateTimeout.EventTimeTimeout)
     )
 
 
