@@ -22,12 +22,12 @@ class ScorecardError(ValueError):
     """The scorecard has a missing key or a repeated store."""
 
 
-def order_metrics(fact_orders: DataFrame) -> DataFrame:
-    return fact_orders.groupBy("store_id").agg(
+def order_metrics(clean_orders: DataFrame) -> DataFrame:
+    return clean_orders.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_if(F.col("is_delayed_delivery")).alias("delayed_order_count"),
-        F.count_if(F.col("is_late_arriving")).alias("late_arriving_order_count"),
+        F.count_if(F.col("delivery_delay") > 0).alias("delayed_order_count"),
+        F.count_if(F.col("is_late")).alias("late_arriving_order_count"),
         round_half_up(F.sum(exact_decimal("order_value")), 2).alias("total_revenue"),
         round_half_up(exact_mean("order_value"), 2).alias("average_order_value"),
         round_half_up(exact_mean("delivery_delay"), 2).alias("average_delivery_delay"),

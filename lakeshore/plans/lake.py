@@ -173,7 +173,7 @@ class Lake:
 
     @cached_property
     def order_metrics(self) -> DataFrame:
-        return metrics.order_metrics(self.fact_orders)
+        return metrics.order_metrics(self.orders_clean)
 
     @cached_property
     def review_metrics(self) -> DataFrame:

@@ -7,7 +7,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from lakeshore.plans import facts
 from lakeshore.plans.lake import Lake
 
 
@@ -108,3 +110,12 @@ def test_weekday_profile_matches_the_facts(spark, odd_folder, odd_lake):
         readings = [r for r in traffic if r["date_key"] is not None and weekday(r["date_key"]) == day]
         assert got[day]["observations"] == len(readings)
         assert got[day]["anomalies"] == sum(1 for r in readings if r["anomaly_label"] == 1)
+
+
+def test_order_measures_need_only_orders(spark, tiny_folder, tmp_path):
+    spark.read.parquet(f"{tiny_folder}/order_messages.parquet").write.parquet(f"{tmp_path}/order_messages.parquet")
+    measures = facts.order_metrics(spark, str(tmp_path)).select("store_id", "order_count", "delayed_order_count", "late_arriving_order_count")
+    by_store = Lake(spark, tiny_folder).fact_orders.groupBy("store_id").agg(
+        F.count("*"), F.count_if("is_delayed_delivery"), F.count_if("is_late_arriving")
+    )
+    assert sorted(map(tuple, measures.collect())) == sorted(map(tuple, by_store.collect()))
