@@ -1,8 +1,8 @@
 """Removing passages that also start in a document with a smaller id.
 
-Anchors, chosen by content alone, fall into every passage of the given length,
-so a passage can only be repeated where an anchor is.  Only passages around
-anchors that several documents share are compared, by hash, across the corpus.
+An anchor, chosen by content alone, falls into every passage of the given
+length, so equal passages have equal anchors.  Passages are compared by 64-bit
+hashes, and in whole spans around an anchor wherever possible.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ ANCHOR_BYTES = 24
 # An odd multiplier; powers of it weigh the bytes of a hashed run.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+SPAN_COLUMNS = ["anchor", "span", "first", "last", "doc_id", "row_key"]
+PASSAGE_COLUMNS = ["hash", "start", "doc_id", "row_key"]
 KEPT = pa.struct({"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "sha256": pa.string(), "kept": pa.binary()})
 
 
@@ -42,57 +44,101 @@ def run_hashes(data: np.ndarray, length: int) -> np.ndarray:
                 break
             power = power[:-have] * factor + power[have:]
             have, factor = have * 2, factor * factor
-        total = total[: len(data) - length + 1]
-        total = (total ^ (total >> np.uint64(31))) * MULTIPLIER
-        return total ^ (total >> np.uint64(29))
+        return mix(total[: len(data) - length + 1])
 
 
-def anchors(data: np.ndarray, passage: int = PASSAGE_BYTES) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the least hashed run within every passage, and their hashes."""
-    hashes = run_hashes(data, ANCHOR_BYTES)
-    span = passage - ANCHOR_BYTES + 1
-    if len(hashes) < span:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    least = np.lib.stride_tricks.sliding_window_view(hashes, span).argmin(axis=1)
-    places = np.unique(least + np.arange(len(least)))
-    return places, hashes[places].view(np.int64)
+def mix(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(31))) * MULTIPLIER
+    return values ^ (values >> np.uint64(29))
 
 
-def passage_starts(places: np.ndarray, size: int, passage: int = PASSAGE_BYTES) -> np.ndarray:
-    """Starts of all passages that hold one of the anchors."""
-    around = (places[:, None] - np.arange(passage - ANCHOR_BYTES + 1)).ravel()
-    return np.unique(around[(around >= 0) & (around <= size - passage)])
+def anchored_spans(data: np.ndarray, passage: int = PASSAGE_BYTES) -> tuple[np.ndarray, ...]:
+    """Anchor hash, span hash, first and last passage start of every anchor.
 
-
-def cut_passages(text: bytes, starts: list[int], passage: int = PASSAGE_BYTES) -> dict:
-    """What is left without the passages at ``starts``, and how much went."""
+    The anchor of a passage is the least hashed run within it.  Passages in a
+    row with one anchor form a span.  Two passages at its ends cover a span, so
+    their hashes stand for all its bytes.
+    """
+    passages = run_hashes(data, passage)
+    if not len(passages):
+        return (np.empty(0, np.int64),) * 4
+    runs = run_hashes(data, ANCHOR_BYTES)
+    places = np.lib.stride_tricks.sliding_window_view(runs, passage - ANCHOR_BYTES + 1).argmin(axis=1) + np.arange(len(passages))
+    first = np.flatnonzero(np.diff(places, prepend=-1))
+    last = np.append(first[1:], len(passages)) - 1
+    spans = mix(passages[first] * MULTIPLIER + passages[last] + (last - first).astype(np.uint64))
+    return runs[places[first]].view(np.int64), spans.view(np.int64), first, last
+
+
+def cut_passages(text: bytes, first: np.ndarray, last: np.ndarray, passage: int = PASSAGE_BYTES) -> dict:
+    """What is left without the passages that start from ``first`` to ``last``, and how much went."""
     edges = np.zeros(len(text) + 1, np.int64)
-    np.add.at(edges, np.array(starts, np.int64), 1)
-    np.add.at(edges, np.array(starts, np.int64) + passage, -1)
+    np.add.at(edges, first, 1)
+    np.add.at(edges, last + passage, -1)
     gone = np.cumsum(edges[:-1]) > 0
     kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
     spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
     return {"n_bytes": len(text), "n_removed": int(gone.sum()), "n_spans": spans, "sha256": hashlib.sha256(kept).hexdigest(), "kept": kept}
 
 
-def _rows(values: np.ndarray, places: np.ndarray, doc_id: int, row_key: int) -> pa.RecordBatch:
-    repeated = [pa.array(np.full(len(places), value, np.int64)) for value in (doc_id, row_key)]
-    return pa.RecordBatch.from_arrays([pa.array(values), pa.array(places.astype(np.int32)), *repeated], ["hash", "place", "doc_id", "row_key"])
+def _batch(names: list[str], parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column).astype(np.int64)) for column in zip(*parts, strict=True)], names)
 
 
-def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans of ``(doc_id, row_key, text)`` rows."""
     for batch in batches:
+        parts = []
         for doc_id, row_key, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), utf8_rows(batch[2]), strict=True):
-            places, values = anchors(np.frombuffer(text, np.uint8))
-            yield _rows(values, places, doc_id, row_key)
+            found = anchored_spans(np.frombuffer(text, np.uint8))
+            parts.append((*found, np.full(len(found[0]), doc_id), np.full(len(found[0]), row_key)))
+        if parts:
+            yield _batch(SPAN_COLUMNS, parts)
 
 
 def passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and start of every passage in the listed spans of the rows."""
     for batch in batches:
-        for doc_id, row_key, text, marks in zip(batch[0].to_pylist(), batch[1].to_pylist(), utf8_rows(batch[2]), batch[3], strict=True):
-            starts = passage_starts(np.array(marks.as_py(), np.int64), len(text))
-            values = run_hashes(np.frombuffer(text, np.uint8), PASSAGE_BYTES)[starts].view(np.int64)
-            yield _rows(values, starts, doc_id, row_key)
+        for doc_id, row_key, text, spans in zip(batch[0].to_pylist(), batch[1].to_pylist(), utf8_rows(batch[2]), batch[3], strict=True):
+            starts = np.concatenate([np.arange(first, last + 1) for first, last in span_ends(spans).T])
+            hashes = run_hashes(np.frombuffer(text, np.uint8), PASSAGE_BYTES)[starts].view(np.int64)
+            yield _batch(PASSAGE_COLUMNS, [(hashes, starts, np.full(len(starts), doc_id), np.full(len(starts), row_key))])
+
+
+def span_ends(spans: pa.ListScalar) -> np.ndarray:
+    """First and last starts of a list of spans, as two rows."""
+    if not spans.is_valid:
+        return np.empty((2, 0), np.int64)
+    return np.array([spans.values.field(name).to_numpy() for name in ("first", "last")])
+
+
+def repeated_spans(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """``row_key`` and the ``spans`` of passage starts that earlier documents have.
+
+    A span that an earlier document has as a whole goes at once.  Only the
+    first document with a span is compared passage by passage, and only where
+    another span has the same anchor.
+    """
+    longs = ", ".join(f"{name} long" for name in SPAN_COLUMNS)
+    places = rows.mapInArrow(span_rows, longs)
+    shared = places.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    hits = scratch.save(places.join(shared.select("anchor"), "anchor"))
+    owners = hits.groupBy("span").agg(F.min("doc_id").alias("owner"))
+    owned = scratch.save(hits.join(owners, "span"))
+    contested = hits.groupBy("anchor").agg(F.min("span").alias("least"), F.max("span").alias("most")).where("least < most")
+    compared = owned.where("doc_id = owner").join(contested.select("anchor"), "anchor")
+
+    def listed(spans: DataFrame) -> DataFrame:
+        return spans.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+
+    texts = rows.join(listed(compared), "row_key").select(*rows.columns, "spans")
+    passages = scratch.save(texts.mapInArrow(passage_rows, ", ".join(f"{name} long" for name in PASSAGE_COLUMNS)))
+    earliest = passages.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    later = passages.join(earliest, "hash").where("doc_id > least").select("row_key", F.col("start").alias("first"), F.col("start").alias("last"))
+    found = scratch.save(listed(owned.where("doc_id > owner").select("row_key", "first", "last").unionByName(later)))
+    for table in (hits, owned, passages):
+        scratch.drop(table)
+    return found
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -105,22 +151,13 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     nothing elsewhere, as do passages within one id.  Other columns stay,
     except one named ``repeats``.
     """
-    scratch = Scratch(docs.sparkSession, "repeats")
     keyed = docs.withColumn("_row_key", F.xxhash64(id_column, text_column))
-    rows = keyed.select(F.col(id_column).cast("long").alias("doc_id"), "_row_key", text_column).where(f"`{id_column}` IS NOT NULL AND `{text_column}` IS NOT NULL")
-    schema = "hash long, place int, doc_id long, row_key long"
-
-    def shared(places: DataFrame) -> DataFrame:
-        ends = places.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-        return places.join(ends, "hash")
-
-    marks = shared(scratch.save(rows.mapInArrow(anchor_rows, schema))).groupBy(F.col("row_key").alias("_row_key")).agg(F.collect_set("place").alias("marks"))
-    marked = rows.dropDuplicates(["_row_key"]).join(marks, "_row_key").select("doc_id", "_row_key", text_column, "marks")
-    passages = shared(scratch.save(marked.mapInArrow(passage_rows, schema))).where("first < doc_id")
-    starts = passages.groupBy(F.col("row_key").alias("_row_key")).agg(F.collect_set("place").alias("_starts"))
+    rows = keyed.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
+    rows = rows.select(F.col(id_column).cast("long").alias("doc_id"), F.col("_row_key").alias("row_key"), F.col(text_column).alias("text"))
+    spans = repeated_spans(rows, Scratch(docs.sparkSession, "repeats")).toDF("_row_key", "_spans")
 
     @F.arrow_udf(from_arrow_type(KEPT))
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        return pa.array([cut_passages(text, found.as_py() or []) for text, found in zip(utf8_rows(texts), removed, strict=True)], KEPT)
+        return pa.array([cut_passages(text, *span_ends(found)) for text, found in zip(utf8_rows(texts), removed, strict=True)], KEPT)
 
-    return keyed.join(starts, "_row_key", "left").withColumn("repeats", cut(F.col(text_column), F.col("_starts"))).drop("_row_key", "_starts")
+    return keyed.join(spans, "_row_key", "left").withColumn("repeats", cut(F.col(text_column), F.col("_spans"))).drop("_row_key", "_spans")
