@@ -20,7 +20,7 @@ from lakeshore.llm.scratch import Scratch
 from lakeshore.llm.words import utf8_rows
 
 PASSAGE_BYTES = 50
-ANCHOR_BYTES = 24
+ANCHOR_BYTES = 16
 # An odd multiplier; powers of it weigh the bytes of a hashed run.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,6 +52,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def least_places(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the least value in every window, by its upper half, leftmost first."""
+    least, have = (values & ~np.uint64(0xFFFFFFFF)) | np.arange(len(values), dtype=np.uint64), 1
+    while have < width:
+        step = min(have, width - have)
+        least = np.minimum(least[:-step], least[step:])
+        have += step
+    return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
 def anchored_spans(data: np.ndarray, passage: int = PASSAGE_BYTES) -> tuple[np.ndarray, ...]:
     """Anchor hash, span hash, first and last passage start of every anchor.
 
@@ -63,7 +73,7 @@ def anchored_spans(data: np.ndarray, passage: int = PASSAGE_BYTES) -> tuple[np.n
     if not len(passages):
         return (np.empty(0, np.int64),) * 4
     runs = run_hashes(data, ANCHOR_BYTES)
-    places = np.lib.stride_tricks.sliding_window_view(runs, passage - ANCHOR_BYTES + 1).argmin(axis=1) + np.arange(len(passages))
+    places = least_places(runs, passage - ANCHOR_BYTES + 1)
     first = np.flatnonzero(np.diff(places, prepend=-1))
     last = np.append(first[1:], len(passages)) - 1
     spans = mix(passages[first] * MULTIPLIER + passages[last] + (last - first).astype(np.uint64))
@@ -122,10 +132,13 @@ def repeated_spans(rows: DataFrame, scratch: Scratch) -> DataFrame:
     longs = ", ".join(f"{name} long" for name in SPAN_COLUMNS)
     places = rows.mapInArrow(span_rows, longs)
     shared = places.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    hits = scratch.save(places.join(shared.select("anchor"), "anchor"))
+    anchors = scratch.save(shared.select("anchor"))
+    hits = scratch.save(places.join(anchors, "anchor"))
+    scratch.drop(anchors)
     owners = hits.groupBy("span").agg(F.min("doc_id").alias("owner"))
     owned = scratch.save(hits.join(owners, "span"))
-    contested = hits.groupBy("anchor").agg(F.min("span").alias("least"), F.max("span").alias("most")).where("least < most")
+    scratch.drop(hits)
+    contested = owned.groupBy("anchor").agg(F.min("span").alias("least"), F.max("span").alias("most")).where("least < most")
     compared = owned.where("doc_id = owner").join(contested.select("anchor"), "anchor")
 
     def listed(spans: DataFrame) -> DataFrame:
@@ -136,7 +149,7 @@ def repeated_spans(rows: DataFrame, scratch: Scratch) -> DataFrame:
     earliest = passages.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     later = passages.join(earliest, "hash").where("doc_id > least").select("row_key", F.col("start").alias("first"), F.col("start").alias("last"))
     found = scratch.save(listed(owned.where("doc_id > owner").select("row_key", "first", "last").unionByName(later)))
-    for table in (hits, owned, passages):
+    for table in (owned, passages):
         scratch.drop(table)
     return found
 

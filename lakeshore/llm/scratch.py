@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.session import new_workspace
 
+# Removes a query's shuffle files when it ends; written tables need them no more.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """Tables that one job writes and reads back, under one fresh folder.
@@ -21,7 +24,12 @@ class Scratch:
 
     def save(self, df: DataFrame) -> DataFrame:
         path = f"{self.folder}/{len(self.written)}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         saved = self.spark.read.schema(df.schema).parquet(path)
         self.written[len(self.written)] = path
         saved._scratch_path = path
