@@ -56,7 +56,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     held_out = fold(5) == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train_toxicity_model(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train_toxicity_model(docs.where(~held_out), labels)
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "toxicity.score", (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"))
 

@@ -173,18 +173,21 @@ def fit_toxicity(texts: list[bytes], labels: list[int]) -> ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, text_column: str = "text", label_column: str = "toxic", key_column: str = "doc_id", per_class: int = SAMPLE_PER_CLASS
+    docs: DataFrame, labels: DataFrame, text_column: str = "text", label_column: str = "toxic", key_column: str = "doc_id", per_class: int = SAMPLE_PER_CLASS
 ) -> ToxicityModel:
     """A model from about ``per_class`` hashed documents labelled 1 and as many labelled 0.
 
     Rows with a NULL text or label are left out.  Without any label 1 the
-    model has no insult words and scores threats alone.
+    model has no insult words and scores threats alone.  The sample is drawn
+    from the labels, so that only its few keys travel to the texts.
     """
-    labelled = docs.where(F.col(label_column).isin(0, 1) & F.col(text_column).isNotNull())
+    texts = docs.where(F.col(text_column).isNotNull()).select(key_column, text_column)
+    labelled = labels.where(F.col(label_column).isin(0, 1)).select(key_column, label_column).join(texts.select(key_column), key_column, "left_semi")
     counts = {row[0]: row[1] for row in labelled.groupBy(label_column).count().collect()}
     dice = F.pmod(F.xxhash64(F.lit("toxicity"), key_column), F.lit(1 << 20)) / (1 << 20)
     share = F.when(F.col(label_column) == 1, min(1.0, per_class / counts.get(1, 1))).otherwise(min(1.0, per_class / counts.get(0, 1)))
-    sample = labelled.where(dice < share).select(F.encode(text_column, "UTF-8"), label_column).toLocalIterator()
+    chosen = labelled.where(dice < share).distinct()
+    sample = texts.join(F.broadcast(chosen), key_column).select(F.encode(text_column, "UTF-8"), label_column).toLocalIterator()
     rows = sorted((bytes(text), int(label)) for text, label in sample)
     return fit_toxicity([text for text, _ in rows], [label for _, label in rows])
 
