@@ -4,7 +4,8 @@ The words of every source form a line of documents in shuffled order, cut into
 blocks of (nearly) equal size.  A schedule of slots is filled by mapping
 golden-ratio points through the cumulative weights, so that every stretch of
 the schedule holds each source near its weight.  The n-th slot of a source
-takes the n-th block of its line, starting over at the end of the line.
+takes the n-th block of its line, starting over at the end of the line.  Every
+source stops at the word that completes its target.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MAX_PASSES = 2
-# The schedule has at most this many slots at any input size; its resolution
-# is the share of the mixture that one block makes up.
+# Blocks are sized so that about this many slots hold the mixture at any input size.
 SLOTS = 1 << 18
+# A small source has smaller blocks, at least this many, so that it is spread
+# over the schedule too.  Many sources share SLOTS further blocks at most.
+LEAST_BLOCKS = 1 << 8
 SLOTS_PER_STRETCH = 1 << 10
 CELLS_PER_SOURCE = 16
 GOLDEN_STEP = (math.sqrt(5) - 1) / 2
@@ -81,19 +84,21 @@ def lay_out(rows: DataFrame, groups: int) -> DataFrame:
     )
 
 
-def schedule(targets: DataFrame, slots: int, cells: int) -> DataFrame:
+def schedule(targets: DataFrame, slots: int, sources: int) -> DataFrame:
     """``(slot, source_no, turn)``: whose block each slot takes, and its how-manieth.
 
-    Points meet the source intervals through a grid of cells, an equality
-    join.  Turns are counted within stretches of the schedule and carried over
-    by the stretch totals.
+    Every source gets exactly its ``turns``.  Points meet the source intervals
+    through a grid of cells, an equality join.  Turns are counted within
+    stretches of the schedule and carried over by the stretch totals.  The
+    points give a source a few turns too many or too few: the surplus is left
+    out, and what is missing follows after the last slot.
     """
+    cells = CELLS_PER_SOURCE * max(1, sources)
     every = Window.partitionBy()
     upto = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    weight = F.col("target") * F.col("blocks") / F.col("source_size")
     ranges = (
-        targets.where("target > 0").withColumn("weight", weight)
-        .withColumn("high", F.sum("weight").over(upto) / F.sum("weight").over(every))
+        targets.where("turns > 0")
+        .withColumn("high", F.sum("turns").over(upto) / F.sum("turns").over(every))
         .withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("source_no")), F.lit(0.0)))
         .withColumn("high", F.when(F.lead("high").over(Window.orderBy("source_no")).isNull(), F.lit(1.0)).otherwise(F.col("high")))
         .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * cells), F.floor(F.col("high") * cells))))
@@ -104,15 +109,21 @@ def schedule(targets: DataFrame, slots: int, cells: int) -> DataFrame:
     filled = filled.select("slot", "source_no", F.floor(F.col("slot") / SLOTS_PER_STRETCH).alias("stretch"))
     inside = Window.partitionBy("source_no", "stretch").orderBy("slot")
     earlier = Window.partitionBy("source_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        filled.groupBy("source_no", "stretch").agg(F.count("*").alias("n"))
-        .select("source_no", "stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("carried"))
-    )
-    return (
+    counts = filled.groupBy("source_no", "stretch").agg(F.count("*").alias("n"))
+    carried = counts.select("source_no", "stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("carried"))
+    hit = (
         filled.withColumn("turn", F.row_number().over(inside) - 1)
         .join(carried, ["source_no", "stretch"])
         .select("slot", "source_no", (F.col("turn") + F.col("carried")).alias("turn"))
+        .join(targets.select("source_no", "turns"), "source_no").where("turn < turns")
+    )
+    missing = (
+        targets.join(counts.groupBy("source_no").agg(F.sum("n").alias("n")), "source_no", "left")
+        .withColumn("n", F.coalesce("n", F.lit(0))).where("n < turns")
+        .withColumn("turn", F.explode(F.expr("sequence(n, turns - 1)")))
+        .withColumn("slot", slots + (F.col("turn") - F.col("n")) * sources + F.col("source_no"))
     )
+    return hit.select("slot", "source_no", "turn").unionByName(missing.select("slot", "source_no", "turn"))
 
 
 class Mixture:
@@ -144,16 +155,22 @@ class Mixture:
         words, count, sources = sizes.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         block = max(1, math.ceil(words * total_share / slots))
         targets = source_targets(sizes.drop("n"), weights, total_share, max_passes)
-        targets = scratch.save(targets.withColumn("blocks", F.ceil(F.col("source_size") / block)))
+        least = min(LEAST_BLOCKS, slots // max(1, sources))
+        targets = scratch.save(
+            targets.withColumn("blocks", F.greatest(F.ceil(F.col("source_size") / block), F.least("source_size", F.lit(least))))
+            .withColumn("quota", F.round("target").cast("long"))
+            .withColumn("turns", F.expr("if(quota > 0, (quota - 1) div source_size * blocks + (quota - 1) % source_size * blocks div source_size + 1, 0)"))
+        )
 
         numbered = rows.join(targets, rows.source.eqNullSafe(targets.source)).select(rows["*"], "source_no", "source_size", "target", "blocks")
         laid = scratch.save(lay_out(numbered, max(1, math.isqrt(count))))
         self.documents = laid.drop("order_key", "blocks")
 
-        slot_count = targets.agg(F.coalesce(F.ceil(F.sum(F.col("target") * F.col("blocks") / F.nullif("source_size", F.lit(0)))), F.lit(0))).first()[0]
-        turns = schedule(targets, slot_count, CELLS_PER_SOURCE * max(1, sources)).join(targets.select("source_no", "blocks"), "source_no")
-        turns = turns.select("slot", "source_no", F.floor(F.col("turn") / F.col("blocks")).alias("pass"), (F.col("turn") % F.col("blocks")).alias("block"))
-        turns = turns.where(F.col("pass") < max_passes)
+        slot_count = targets.agg(F.coalesce(F.sum("turns"), F.lit(0))).first()[0]
+        turns = schedule(targets, slot_count, sources).join(targets.select("source_no", "source_size", "blocks", "quota"), "source_no")
+        turns = turns.withColumn("pass", F.floor(F.col("turn") / F.col("blocks"))).select(
+            "slot", "source_no", "pass", (F.col("turn") % F.col("blocks")).alias("block"), (F.col("quota") - F.col("pass") * F.col("source_size")).alias("end")
+        )
 
         pieces = (
             laid.where("size > 0")
@@ -162,8 +179,9 @@ class Mixture:
             .withColumn("to", F.least(F.expr("start + size"), F.expr("((block + 1) * source_size + blocks - 1) div blocks")))
             .where("from < to")
         )
-        self.pieces = pieces.join(turns, ["source_no", "block"]).select(
-            "slot", "source_no", "start", "doc_id", "row_key", "pass", (F.col("from") - F.col("start")).alias("first"), (F.col("to") - F.col("start")).alias("last")
+        self.pieces = pieces.join(turns, ["source_no", "block"]).where(F.col("from") < F.col("end")).select(
+            "slot", "source_no", "start", "doc_id", "row_key", "pass",
+            (F.col("from") - F.col("start")).alias("first"), (F.least("to", "end") - F.col("start")).alias("last"),
         )
 
     def taken(self) -> DataFrame:
