@@ -64,7 +64,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every possible credential in the documents, masked, with its verdict."""
     judged = secrets.scan_secrets(documents(spark, folder))
-    masked = F.concat(F.left("value", F.lit(4)), F.repeat(F.lit("*"), F.length("value") - 4))
+    shown = F.least(F.lit(4), F.floor(F.length("value") / 4).cast("int"))
+    masked = F.concat(F.left("value", shown), F.repeat(F.lit("*"), F.length("value") - shown))
     return judged.select("doc_id", "number", masked.alias("value"), F.length("value").alias("length"), "probability", "is_secret")
 
 

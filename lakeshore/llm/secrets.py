@@ -17,9 +17,27 @@ from pyspark.sql import functions as F
 from lakeshore.llm.scratch import Scratch
 
 VALUE = r"[A-Za-z0-9+/_\-]{16,}"
-# The name before a value is tried only at the start of a word, without backtracking.
-CANDIDATE = rf"(?<![A-Za-z0-9+/_\-])(?:[A-Za-z_.\-]++[\"'\s=:]{{1,5}}+)??{VALUE}"
-CREDENTIAL_NAMES = r"(?i)(token|secret|passw|api.?key|private.?key|credential|auth|bearer)"
+CREDENTIAL_NAMES = r"(?i)(token(?!i[sz])|secret(?!ar)|passw|api.?key|private.?key|credential|auth(?!or(?!i[sz]))|bearer)"
+# A credential's name and an assignment sign.  The sign is looked for first, as few words have one.
+ASSIGNED = (
+    r"(?=(?:(?i:api|private) )?+[\w.\-]++[\"']?+\s{0,3}+[=:])(?=[\w.\- ]*?" + CREDENTIAL_NAMES.replace("(?i)(", "(?i:") + r")"
+    r"(?:(?i:api|private) )?+[\w.\-]++[\"']?+\s{0,3}+[=:]{1,2}+>?+\s{0,3}+(?:(?i:bearer|basic)\s{1,3}+)?+[\"']?+"
+)
+# What is assigned to it may be short and have any characters.  It ends at its
+# closing quote or a space; plain values also end before closing punctuation.
+ASSIGNED_VALUE = (
+    r"(?:[A-Za-z0-9+/_\-]{6,}+(?=[\"'`=,;.:!?)\]}>]*+(?:\s|$))|(?<=\")[^\s\"]{6,}+|(?<=')[^\s']{6,}+|(?<![\"'])\S{6,}+)"
+)
+# Any other name.  A long word is a name only before an assignment sign, otherwise a value itself.
+NAMED = r"(?:[A-Za-z_.\-]{1,15}+|[A-Za-z_.\-]++(?=[\"'\s]{0,4}+[=:](?!=)))[\"'\s=:]{1,5}+"
+# Names are tried only at the start of a word, without backtracking.
+CANDIDATE = rf"(?<![A-Za-z0-9+/_\-])(?:{ASSIGNED}{ASSIGNED_VALUE}|{NAMED}{VALUE}|{VALUE})"
+BEFORE = rf"^(?:{ASSIGNED}(?={ASSIGNED_VALUE}$)|{NAMED}(?={VALUE}$))"
+# Words, also joined ones as in paths and titles; numbers; UUIDs; dotted names, calls and subscripts in code.
+ORDINARY = (
+    r"^(?:[A-Za-z]?[a-z]++(?:[_/\-]++[A-Za-z]?[a-z]++)*+[0-9]{0,2}|[0-9.,:%/\-]++|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    r"|[A-Za-z_]++(?:\.[A-Za-z_]++)++[,;)]*+|[A-Za-z_]++(?:\.[A-Za-z_]++)*+[(\[].*[)\]][,;]?)$"
+)
 CHECKSUM_NAMES = r"(?i)(sha\d*|md5|checksum|digest|commit|etag|uuid|revision|card|order)"
 # Parts of words that names and paths are made of, but random keys are not.
 DICTIONARY = (
@@ -35,7 +53,7 @@ TREES = 20
 DEPTH = 6
 SEED = 11
 MASK = "[secret]"
-FEATURES = ["length", "digits", "capitals", "changes", "kinds", "dictionary", "path", "credential_name", "checksum_name"]
+FEATURES = ["length", "digits", "capitals", "changes", "kinds", "dictionary", "path", "symbols", "ordinary", "credential_name", "checksum_name"]
 
 # Made-up findings that start off every training set, so that both labels exist.
 STARTERS = (
@@ -43,16 +61,23 @@ STARTERS = (
     ('api_key: "Zx81kQp07LmN44vTr92WbYc3', 1.0),
     ("secret=u7Yt5Re3Wq1As9Df8Gh6Jk4L", 1.0),
     ("password: hG72kd93JsLq01ZmXn48", 1.0),
+    ("password = k7#Rw!2q", 1.0),
+    ('db_password: "t4%Lm9$x"', 1.0),
+    ("passwd=Vb83kd1", 1.0),
+    ("Qm4Zt81LkWp07NvXc93RbYs2", 1.0),
+    ("wT5/kR8pLq2+Zx7NvB3mJc9Hd4Gf6Sa1Ye0UiOoP", 1.0),
     ("card 4000123412341234", 0.0),
     ("commit 0a1b2c3d4e5f60718293a4b5c6d7e8f901234567", 0.0),
     ("see documentationserviceconfiguration", 0.0),
     ("path /static/images/template/default-title", 0.0),
+    ("password: required", 0.0),
+    ("Token: Optional", 0.0),
 )
 
 
 def features(candidate: Column) -> list[Column]:
-    value = F.regexp_extract(candidate, rf"({VALUE})$", 1)
-    before = F.left(candidate, F.length(candidate) - F.length(value))
+    before = F.regexp_extract(candidate, BEFORE, 0)
+    value = F.right(candidate, F.length(candidate) - F.length(before))
     length = F.length(value).cast("double")
     known = F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")
     changes = F.regexp_count(value, F.lit(r"(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]"))
@@ -60,6 +85,7 @@ def features(candidate: Column) -> list[Column]:
     numbers = [
         length, F.regexp_count(value, F.lit("[0-9]")) / length, F.regexp_count(value, F.lit("[A-Z]")) / length, changes / length, kinds,
         1 - F.length(known) / length, F.regexp_count(value, F.lit("/")).cast("double"),
+        F.regexp_count(value, F.lit(r"[!-~&&[^A-Za-z0-9+/_\-]]")) / length, value.rlike(ORDINARY).cast("double"),
         before.rlike(CREDENTIAL_NAMES).cast("double"), before.rlike(CHECKSUM_NAMES).cast("double"),
     ]
     return [value.alias("value"), before.alias("before"), *[n.alias(name) for n, name in zip(numbers, FEATURES, strict=True)]]
@@ -78,12 +104,16 @@ def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def label_findings(candidates: DataFrame) -> DataFrame:
     """Candidates whose surroundings settle what they are, with ``label``.
 
-    A value of mixed characters given to a credential name is a secret.  A
-    checksum by name, a plain number and a plain word are none.  The rest has
+    A value of mixed characters given to a credential name is a secret.  So is
+    a long one wherever it stands, so each also counts once without its name.
+    A checksum by name, a plain number and plain words are none.  The rest has
     no label and is left out.
     """
-    label = F.when((F.col("credential_name") == 1) & (F.col("kinds") >= 2), 1.0).when((F.col("checksum_name") == 1) | (F.col("kinds") == 1), 0.0)
-    return candidates.withColumn("label", label).where("label IS NOT NULL")
+    plain = (F.col("ordinary") == 1) | ((F.col("kinds") <= 1) & (F.col("symbols") == 0))
+    label = F.when((F.col("credential_name") == 1) & ~plain & (F.col("kinds") >= 2), 1.0).when((F.col("checksum_name") == 1) | plain, 0.0)
+    labelled = candidates.withColumn("label", label).where("label IS NOT NULL")
+    nameless = labelled.where(F.col("label") == 1).where(F.col("value").rlike(f"^{VALUE}$"))
+    return labelled.unionByName(nameless.withColumns({"before": F.lit(""), "credential_name": F.lit(0.0), "checksum_name": F.lit(0.0)}))
 
 
 def starter_findings(spark: SparkSession) -> DataFrame:
