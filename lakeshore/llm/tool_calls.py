@@ -9,11 +9,13 @@ call becomes one canonical JSON text.
 from __future__ import annotations
 
 import json
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.llm.graph import connected_components
 from lakeshore.llm.scratch import Scratch
 
 REFERENCE = r"\$\{([^}]+)\}"
@@ -54,31 +56,62 @@ def check_arguments(tool: str | None, arguments: str | None, schemas: dict[str,
     return {"json": canonical(value), "faults": faults}
 
 
+def place_calls(uses: pa.Table) -> pa.Table:
+    """``after_turn`` and ``step`` of all calls in ``uses``, the used ones first.
+
+    Calls without open uses are placed and taken off until none is left; what
+    remains is in a circle or waits for one.
+    """
+    turns, users, open_uses = {}, defaultdict(list), Counter()
+    for row in uses.to_pylist():
+        call, used = (row["conv_id"], row["call_id"]), (row["conv_id"], row["used_id"])
+        turns[call], turns[used] = row["turn"], row["used_turn"]
+        users[used].append(call)
+        open_uses[call] += 1
+    places = {call: (float("-inf") if turn is None else turn, 0) for call, turn in turns.items()}
+    placed = [call for call in turns if not open_uses[call]]
+    for call in placed:
+        turn, step = places[call]
+        for user in users[call]:
+            places[user] = max(places[user], (turn, step + 1))
+            open_uses[user] -= 1
+            if not open_uses[user]:
+                placed.append(user)
+    rows = [
+        {"conv_id": call[0], "call_id": call[1], "after_turn": None if turn == float("-inf") else turn, "step": step}
+        for call, (turn, step) in ((call, places[call]) for call in placed)
+    ]
+    rows += [{"conv_id": call[0], "call_id": call[1], "after_turn": turns[call], "step": None} for call in turns if open_uses[call]]
+    types = {name: uses.schema.field(name).type for name in ("conv_id", "call_id", "turn")}
+    return pa.Table.from_pylist(rows, pa.schema({"conv_id": types["conv_id"], "call_id": types["call_id"], "after_turn": types["turn"], "step": pa.int32()}))
+
+
 def order_calls(calls: DataFrame, scratch: Scratch) -> DataFrame:
     """Adds ``after_turn`` and ``step``, by which every call follows those it uses.
 
     A call normally stands at its own turn.  One that uses a later call moves
-    behind it, one step on; such moves spread in rounds, as many as forward
-    references follow each other.  Calls that use each other in a circle can't
-    be ordered: they get a NULL ``step``.
+    behind it, one step on, and so do the calls that use the moved one.  Calls
+    that use each other in a circle, and those that wait for them, can't be
+    ordered: they get a NULL ``step``.  Only groups of calls connected by
+    their uses are ordered together, not whole conversations.
     """
     used = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1))))
-    uses = scratch.save(calls.select("conv_id", "call_id", used.alias("used_id")).join(calls.select("conv_id", F.col("call_id").alias("used_id")), ["conv_id", "used_id"], "left_semi"))
-    placed = scratch.save(calls.select("conv_id", "call_id", F.struct(F.col("turn").alias("turn"), F.lit(0).alias("step")).alias("place")))
-    forward = uses.join(placed, ["conv_id", "call_id"]).join(placed.select("conv_id", F.col("call_id").alias("used_id"), F.col("place").alias("used_place")), ["conv_id", "used_id"])
-    longest = forward.where("used_place >= place").groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
-    for _ in range(longest + 1 if longest else 0):
-        behind = uses.join(placed.select("conv_id", F.col("call_id").alias("used_id"), "place"), ["conv_id", "used_id"])
-        behind = behind.groupBy("conv_id", "call_id").agg(F.max("place").alias("last"))
-        shifted = placed.join(behind, ["conv_id", "call_id"], "left").select(
-            "conv_id", "call_id", "place", F.greatest("place", F.struct(F.col("last.turn").alias("turn"), (F.col("last.step") + 1).alias("step"))).alias("next")
-        )
-        moved = scratch.save(shifted.select("conv_id", "call_id", F.coalesce("next", "place").alias("place"), (F.coalesce("next", "place") != F.col("place")).alias("moved")))
-        placed = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            break
-    step = F.when(F.col("place.step") <= longest, F.col("place.step"))
-    return calls.join(placed.select("conv_id", "call_id", F.col("place.turn").alias("after_turn"), step.alias("step")), ["conv_id", "call_id"])
+    known = calls.select("conv_id", F.col("call_id").alias("used_id"), F.col("turn").alias("used_turn"))
+    uses = scratch.save(calls.select("conv_id", "call_id", "turn", used.alias("used_id")).join(known, ["conv_id", "used_id"]))
+    if uses.where("used_turn >= turn").isEmpty():
+        return calls.withColumns({"after_turn": F.col("turn"), "step": F.lit(0)})
+    uses = uses.withColumns({"node": F.xxhash64("conv_id", "call_id"), "used_node": F.xxhash64("conv_id", "used_id")})
+    groups = scratch.save(connected_components(uses.select(F.col("node").alias("a"), F.col("used_node").alias("b")), scratch))
+    grouped = scratch.save(uses.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node", "used_node"))
+    moving = grouped.join(grouped.where("used_turn >= turn").select("component").distinct(), "component", "left_semi")
+    kinds = {name: calls.schema[name].dataType.simpleString() for name in ("conv_id", "call_id", "turn")}
+    placed = moving.groupBy("component").applyInArrow(place_calls, f"conv_id {kinds['conv_id']}, call_id {kinds['call_id']}, after_turn {kinds['turn']}, step int")
+    placed = placed.select("conv_id", "call_id", F.struct("after_turn", "step").alias("place"))
+    return calls.join(placed, ["conv_id", "call_id"], "left").select(
+        *calls.columns,
+        F.when(F.col("place").isNull(), F.col("turn")).otherwise(F.col("place.after_turn")).alias("after_turn"),
+        F.when(F.col("place").isNull(), 0).otherwise(F.col("place.step")).alias("step"),
+    )
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
