@@ -16,8 +16,14 @@ from lakeshore.llm.scratch import Scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sets ``lang`` to the language of the text; texts without a letter go."""
-    judged = language.identify_language(docs, language.train_language_model(docs))
+    """Sets ``lang`` to the language of the text; texts without a letter go.
+
+    When no document has a language to learn from, the others stay as they are.
+    """
+    model = language.train_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(language.LETTER))
+    judged = language.identify_language(docs, model)
     known = judged.where(F.col("language.lang") != language.UNDETERMINED)
     return known.withColumn("lang", F.col("language.lang")).select(docs.columns)
 

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from lakeshore.llm.words import utf8_rows
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 WINDOW_BYTES = 48
 HIDDEN = 8
 # Labelled documents per language that training reads, and bytes of each.
@@ -219,5 +220,5 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_column:
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if model is None:
         return docs.withColumn("language", unknown)
-    lettered = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
+    lettered = F.coalesce(F.col(text_column).rlike(LETTER), F.lit(False))
     return docs.withColumn("language", F.when(lettered, guess(F.col(text_column))).otherwise(unknown))
