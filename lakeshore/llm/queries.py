@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontaminate, language, licenses, mixing, repeats, secrets, simhash, toxicity
+from lakeshore.llm import decontaminate, language, licenses, minhash, mixing, prefixes, repeats, runs, secrets, simhash, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +73,29 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats passages of earlier documents."""
     found = repeats.remove_repeats(documents(spark, folder))
     return found.select("doc_id", *[F.col(f"repeats.{name}") for name in ("n_bytes", "n_removed", "n_spans")], F.col("repeats.sha256").alias("kept_sha256"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words of every document, and its text without the repeats."""
+    line = lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))
+    found, strongest = F.col("runs.found"), F.col("runs.strongest")
+    return runs.collapse_runs(docs).select(
+        "doc_id", F.size(found).cast("long").alias("n_runs"), strongest.start.alias("start"), strongest.length.alias("length"), strongest.period.alias("period"),
+        F.expr("1000 * runs.strongest.length div runs.strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(found, line), ""), 256).alias("runs_sha256"), F.sha2("runs.kept", 256).alias("collapsed_sha256"),
+    )
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The prefix trie of conversations: a row per node, with a digest of those that end there."""
+    trie = prefixes.PrefixTrie(turns, conversations)
+    return trie.nodes().join(trie.end_digests(), prefixes.NODE, "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.lit(prefixes.NO_IDS)).alias("ends_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of every document under links of similar shingle sets."""
+    groups = minhash.near_duplicate_groups(documents(spark, folder))
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
