@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.operators import cleanse
-from lakeshore.operators.history import open_end, overlapping_versions
 from lakeshore.operators.joins import sized
 
 RATE_PAIRS = [
@@ -39,9 +38,9 @@ def report(checks: list[DataFrame]) -> DataFrame:
     return out.withColumn("passed", F.coalesce(F.col("violations") == 0, F.lit(False)))
 
 
-def require_passing(checks: DataFrame) -> None:
-    """Raise once, listing every failed check."""
-    failed = [r["check_name"] for r in checks.filter(~F.col("passed")).select("check_name").collect()]
+def require_passing(checks: list[tuple[str, int | None]]) -> None:
+    """Raise once, listing every failed check with its count; NULL counts fail."""
+    failed = [f"{name} ({violations})" for name, violations in checks if violations != 0]
     if failed:
         raise AuditError(f"{len(failed)} checks failed: {', '.join(failed)}")
 
@@ -97,114 +96,98 @@ def calendar_continuity(calendar: DataFrame) -> DataFrame:
     )
 
 
+def any_null(*columns: str) -> Column:
+    bad = F.lit(False)
+    for c in columns:
+        bad = bad | F.col(c).isNull()
+    return bad
+
+
 def road_segment_keys(road: DataFrame) -> DataFrame:
-    any_null = (
-        F.col("road_segment_key").isNull() | F.col("road_segment_id").isNull()
-        | F.col("latitude").isNull() | F.col("longitude").isNull()
-    )
+    missing = any_null("road_segment_key", "road_segment_id", "latitude", "longitude")
     stats = road.agg(
-        F.sum(F.when(any_null, 1).otherwise(0)).alias("nulls"), F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(missing, 1).otherwise(0)).alias("nulls"), F.count(F.lit(1)).alias("n"),
         F.count_distinct("road_segment_key").alias("keys"), F.count_distinct("road_segment_id").alias("ids"),
     )
     return check("road_segment_keys", stats, F.col("nulls") + (F.col("n") - F.col("keys")) + (F.col("n") - F.col("ids")))
 
 
-def store_fields(dimension: DataFrame) -> DataFrame:
-    bad = F.lit(False)
-    for c in ("store_key", "store_id", "store_name", "store_profile_source", "valid_from", "valid_to", "is_current"):
-        bad = bad | F.col(c).isNull()
-    bad = bad | (F.col("valid_from") >= F.col("valid_to"))
-    return check("store_fields", dimension.agg(F.count_if(bad).alias("violations")))
-
-
-def one_current_version(dimension: DataFrame) -> DataFrame:
-    per_store = dimension.groupBy("store_id").agg(F.count_if("is_current").alias("current"))
-    return check("one_current_version", per_store.agg(F.count_if(F.col("current") != 1).alias("violations")))
-
-
-def period_overlaps(dimension: DataFrame) -> DataFrame:
-    return check("period_overlap", row_count(overlapping_versions(dimension), "violations"))
-
+def bad_version() -> Column:
+    missing = any_null("store_key", "store_id", "store_name", "store_profile_source", "valid_from", "valid_to", "is_current")
+    return missing | (F.col("valid_from") >= F.col("valid_to"))
 
-def open_current_versions(dimension: DataFrame) -> DataFrame:
-    bad = F.col("is_current") & ~F.col("valid_to").eqNullSafe(open_end())
-    return check("open_end", dimension.agg(F.count_if(bad).alias("violations")))
 
-
-def fact_keys(name: str, fact: DataFrame, primary: str, required: list[str]) -> DataFrame:
-    """Rows with a NULL key plus rows minus distinct primary keys (NULL when empty)."""
-    any_null = F.lit(False)
-    for c in [primary, *required]:
-        any_null = any_null | F.col(c).isNull()
-    stats = fact.agg(
-        F.sum(F.when(any_null, 1).otherwise(0)).alias("nulls"), F.count(F.lit(1)).alias("n"),
-        F.count_distinct(primary).alias("keys"),
-    )
-    return check(name, stats, F.col("nulls") + F.col("n") - F.col("keys"))
+def store_fields(dimension: DataFrame) -> DataFrame:
+    return check("store_fields", dimension.agg(F.count_if(bad_version()).alias("violations")))
 
 
-def _key_set(df: DataFrame, key: str, flag: str) -> DataFrame:
-    fixed, fits = sized(df.select(F.col(key).alias(f"_{flag}_key")).filter(F.col(f"_{flag}_key").isNotNull()).distinct())
-    fixed = fixed.withColumn(flag, F.lit(True))
+def key_set(dimension: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of a dimension, written once and broadcast if they are few."""
+    fixed, fits = sized(dimension.select(F.col(key).alias("_known")).filter(F.col("_known").isNotNull()).distinct())
     return F.broadcast(fixed) if fits else fixed
 
 
-def orphan_counts(fact: DataFrame, dimensions: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """One row: per dimension, fact rows whose key is NULL or unknown to it."""
-    joined = fact
-    aggs = []
-    for label, (dim, key) in dimensions.items():
-        keys = _key_set(dim, key, f"_in_{label}")
-        joined = joined.join(keys, joined[key] == keys[f"__in_{label}_key"], "left")
-        aggs.append(F.count_if(F.col(f"_in_{label}").isNull()).alias(label))
-    return joined.agg(*aggs)
+def mark_orphans(fact: DataFrame, key_sets: dict[str, DataFrame]) -> DataFrame:
+    """Adds ``_orphan_<key>`` per key: whether it is NULL or missing from its dimension."""
+    for key, known in key_sets.items():
+        fact = fact.join(known, fact[key] == known["_known"], "left").withColumn(f"_orphan_{key}", F.col("_known").isNull()).drop("_known")
+    return fact
 
 
 def orphan_keys(facts: dict[str, DataFrame], dimension: DataFrame, calendar: DataFrame, road: DataFrame) -> DataFrame:
     """(fact, dimension, orphans) for every foreign key of the three facts."""
-    dims = {
-        "dim_store": (dimension, "store_key"),
-        "dim_date": (calendar, "date_key"),
-    }
+    labels = {"store_key": "dim_store", "date_key": "dim_date", "road_segment_key": "dim_road_segment"}
+    known = {key: key_set(dim, key) for key, dim in zip(labels, (dimension, calendar, road), strict=True)}
     out = None
     for name, fact in facts.items():
-        use = dict(dims)
-        if name == "fact_traffic_observations":
-            use["dim_road_segment"] = (road, "road_segment_key")
-        counts = orphan_counts(fact, use)
-        for label in use:
-            row = counts.select(F.lit(name).alias("fact"), F.lit(label).alias("dimension"), F.col(label).alias("orphans"))
+        use = {key: keys for key, keys in known.items() if key in fact.columns}
+        counts = mark_orphans(fact, use).agg(*[F.count_if(f"_orphan_{key}").alias(labels[key]) for key in use])
+        for key in use:
+            row = counts.select(F.lit(name).alias("fact"), F.lit(labels[key]).alias("dimension"), F.col(labels[key]).alias("orphans"))
             out = row if out is None else out.unionByName(row)
     return out
 
 
-def order_ranges(fact_orders: DataFrame) -> DataFrame:
-    bad = (
+def bad_order() -> Column:
+    return (
         F.col("order_value").isNull() | (F.col("order_value") <= 0)
         | F.col("customer_rating").isNull() | ~F.col("customer_rating").between(1, 5)
     )
-    return check("order_ranges", fact_orders.agg(F.count_if(bad).alias("violations")))
 
 
-def review_ranges(fact_reviews: DataFrame) -> DataFrame:
-    bad = F.col("rating").isNull() | ~F.col("rating").between(1, 5)
-    return check("review_ranges", fact_reviews.agg(F.count_if(bad).alias("violations")))
+def bad_review() -> Column:
+    return F.col("rating").isNull() | ~F.col("rating").between(1, 5)
 
 
-def traffic_ranges(fact_traffic: DataFrame) -> DataFrame:
+def bad_reading() -> Column:
     bad = F.lit(False)
     for c in ("vehicle_count", "average_speed", "lane_occupancy_rate", "jam_density_index"):
         bad = bad | F.col(c).isNull() | (F.col(c) < 0)
-    return check("traffic_ranges", fact_traffic.agg(F.count_if(bad).alias("violations")))
+    return bad
 
 
-def lateness_range(clean_orders: DataFrame) -> DataFrame:
+def bad_lateness() -> Column:
     h = F.col("lateness_hours")
-    bad = h.isNull() | ~h.between(0, cleanse.MAX_LATENESS_HOURS)
-    return check("lateness_range", clean_orders.agg(F.count_if(bad).alias("violations")))
+    return h.isNull() | ~h.between(0, cleanse.MAX_LATENESS_HOURS)
+
+
+def order_ranges(fact_orders: DataFrame) -> DataFrame:
+    return check("order_ranges", fact_orders.agg(F.count_if(bad_order()).alias("violations")))
+
+
+def review_ranges(fact_reviews: DataFrame) -> DataFrame:
+    return check("review_ranges", fact_reviews.agg(F.count_if(bad_review()).alias("violations")))
+
+
+def traffic_ranges(fact_traffic: DataFrame) -> DataFrame:
+    return check("traffic_ranges", fact_traffic.agg(F.count_if(bad_reading()).alias("violations")))
+
+
+def lateness_range(clean_orders: DataFrame) -> DataFrame:
+    return check("lateness_range", clean_orders.agg(F.count_if(bad_lateness()).alias("violations")))
 
 
-def _rate_out_of_range() -> Column:
+def bad_rate() -> Column:
     bad = F.lit(False)
     for rate, denominator in RATE_PAIRS:
         r, d = F.col(rate), F.col(denominator)
@@ -212,12 +195,12 @@ def _rate_out_of_range() -> Column:
     return bad
 
 
-def scorecard_checks(scorecard: DataFrame, dimension: DataFrame, facts: dict[str, DataFrame], split_matches: bool = True) -> DataFrame:
+def scorecard_checks(scorecard: DataFrame, dimension: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
     """Uniqueness, coverage, rate ranges and agreement of counts with the facts."""
     card = scorecard.agg(
         F.sum(F.when(F.col("store_key").isNull() | F.col("store_id").isNull(), 1).otherwise(0)).alias("nulls"),
         F.count(F.lit(1)).alias("n"), F.count_distinct("store_id").alias("ids"),
-        F.count_if(_rate_out_of_range()).alias("bad_rates"),
+        F.count_if(bad_rate()).alias("bad_rates"),
         F.sum("order_count").alias("orders"), F.sum("review_count").alias("reviews"),
         F.sum("traffic_observation_count").alias("observations"),
     )
@@ -240,11 +223,7 @@ def scorecard_checks(scorecard: DataFrame, dimension: DataFrame, facts: dict[str
         "reviews_match": F.abs(F.col("reviews") - F.col("fr")),
         "traffic_match": F.abs(F.col("observations") - F.col("ft")),
     }
-    if split_matches:
-        checks += [check(n, one, g) for n, g in gaps.items()]
-    else:
-        total = gaps["orders_match"] + gaps["reviews_match"] + gaps["traffic_match"]
-        checks.append(check("scorecard_matches_facts", one, total))
+    checks += [check(n, one, g) for n, g in gaps.items()]
     return report(checks)
 
 

@@ -1,125 +1,212 @@
-"""The daily refresh: every layer written in order, guarded, then audited.
+"""The daily refresh: every layer built in order, guarded, audited, then published.
 
-Each step writes its tables under one lake root; a failing guard stops the
-chain, so no later layer is built from a broken one.  The log records what
-each step wrote.
+A run continues from the tables that the last published run left: files and log
+positions already landed are skipped, address and segment mappings only grow,
+and the store history takes up the day's changes.  New tables are written beside
+the old ones and published together once every guard and check has passed, so a
+failed run leaves readers with the last good day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.operators import conform, history, metrics, quality
-from lakeshore.plans import facts as fact_jobs
-from lakeshore.plans.audit import audit_checks
+from lakeshore.operators import audit, cleanse, conform, history, metrics, quality, star
+from lakeshore.plans.facts import FactError
 from lakeshore.plans.lake import Lake
 from lakeshore.session import new_workspace
-from lakeshore.sources.sinks import path_exists, replace_table
-
-# Tables the audit reads, by layer (the two mappings may be absent on a first run).
-REQUIRED_TABLES = [
-    "bronze/reviews_raw", "bronze/traffic_raw", "bronze/orders_stream_raw",
-    "silver/reviews_clean", "silver/reviews_rejected", "silver/traffic_clean", "silver/traffic_rejected",
-    "silver/orders_clean", "silver/orders_rejected", "silver/store_reference",
-    "silver/reviews_enriched", "silver/traffic_enriched",
-    "gold/dim_date", "gold/dim_road_segment", "gold/dim_store",
-    "gold/fact_orders", "gold/fact_customer_reviews", "gold/fact_traffic_observations",
-    "gold/agg_store_performance",
-]
+from lakeshore.sources import landing, messages
+from lakeshore.sources.published import PublishedTables, read_files
+from lakeshore.sources.tables import RAW_TABLES, read_table
+
+GUARDS = (conform.MappingError, history.HistoryError, FactError, metrics.ScorecardError, quality.AuditError)
+MAPPINGS = {"address_links": "review_store_map", "segment_links": "store_road_segment_map"}
 LOG_SCHEMA = "step_order int, step string, table_name string, status string, row_count bigint, detail string"
 
 
-def _write(spark: SparkSession, df: DataFrame, root: str, table: str) -> int:
-    replace_table(df, f"{root}/{table}")
-    return spark.read.parquet(f"{root}/{table}").count()
-
-
-def run_refresh(lake: Lake, root: str) -> list[tuple]:
-    """Write every layer under ``root``; returns the step log rows."""
-    spark = lake.spark
-    log: list[tuple] = []
-    steps = [
-        ("land", lambda: {
-            "bronze/reviews_raw": lake.reviews_landed,
-            "bronze/traffic_raw": lake.traffic_landed,
-            "bronze/orders_stream_raw": lake.order_positions,
-        }),
-        ("clean", lambda: {
-            "silver/reviews_clean": lake.reviews_clean, "silver/reviews_rejected": lake.reviews_tagged.filter("dq_status = 'rejected'"),
-            "silver/traffic_clean": lake.traffic_clean, "silver/traffic_rejected": lake.traffic_tagged.filter("dq_status = 'rejected'"),
-            "silver/orders_clean": lake.orders_clean, "silver/orders_rejected": lake.orders_tagged.filter("dq_status = 'rejected'"),
-        }),
-        ("conform", lambda: _conformed(lake)),
-        ("dimensions", lambda: {"gold/dim_date": lake.calendar, "gold/dim_road_segment": lake.road_dimension}),
-        ("store_history", lambda: {"gold/dim_store": lake.store_history}),
-        ("facts", lambda: _facts(lake)),
-        ("scorecard", lambda: _scorecard(lake)),
-    ]
-    for order, (step, tables) in enumerate(steps, start=1):
-        try:
-            frames = tables()
-            for table, df in frames.items():
-                log.append((order, step, table, "written", _write(spark, df, root, table), None))
-        except (conform.MappingError, history.HistoryError, fact_jobs.FactError, metrics.ScorecardError) as err:
-            log.append((order, step, None, "failed", None, str(err)))
-            return log
-    checks = audit_checks(lake).collect()
-    failed = [r["check_name"] for r in checks if not r["passed"]]
-    log.append((len(steps) + 1, "audit", None, "failed" if failed else "passed", len(checks), ", ".join(failed) or None))
-    return log
-
-
-def _conformed(lake: Lake) -> dict[str, DataFrame]:
-    address = conform.require_address_map(lake.address_run)
-    segment = conform.require_segment_map(lake.segment_run)
-    missing = conform.rows_without_store(lake.reviews_enriched) + conform.rows_without_store(lake.traffic_enriched)
-    if missing:
-        raise conform.MappingError(f"{missing} enriched rows have no store")
-    return {
-        "silver/review_store_map": address.drop("is_new"),
-        "silver/store_road_segment_map": segment.drop("is_new"),
-        "silver/store_reference": lake.store_reference,
-        "silver/reviews_enriched": lake.reviews_enriched,
-        "silver/traffic_enriched": lake.traffic_enriched,
-    }
-
-
-def _facts(lake: Lake) -> dict[str, DataFrame]:
-    failed = [r["fact"] for r in fact_jobs.key_report(lake).collect() if not r["passed"]]
-    if failed:
-        raise fact_jobs.FactError(f"key validation failed for {', '.join(failed)}")
-    return {f"gold/{name}": df for name, df in fact_jobs.facts_of(lake).items()}
-
-
-def _scorecard(lake: Lake) -> dict[str, DataFrame]:
-    metrics.validate_scorecard(lake.scorecard)
-    return {"gold/agg_store_performance": lake.scorecard}
+class RefreshError(RuntimeError):
+    """A run was held back by a guard or a check."""
+
+
+class DailyRun(Lake):
+    """One run of the chain over ``feeds``, on top of the published tables.
+
+    ``feeds`` holds the raw tables by name, with all records delivered so far.
+    ``address_links`` and ``segment_links`` are only the mappings to begin
+    with.  Without ``store_profiles``, the run's own store reference is its
+    snapshot for the store history.
+    """
+
+    def __init__(self, spark: SparkSession, feeds: dict[str, DataFrame], published: PublishedTables, run_time: dt.datetime):
+        super().__init__(spark, f"{published.root}/runs/{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}", run_time)
+        self.feeds = feeds
+        self.published = published
+        self.written: dict[str, tuple[str, list[str]]] = {}
+
+    def raw(self, name: str) -> DataFrame:
+        mapping = self.published.read(MAPPINGS[name]) if name in MAPPINGS else None
+        return self.feeds[name] if mapping is None else mapping
+
+    def read(self, table: str) -> DataFrame:
+        """A table as this run leaves it."""
+        return read_files(self.spark, *self.written[table])
+
+    def write(self, table: str, rows: DataFrame, append: bool = False) -> DataFrame:
+        """Write a table of this run and read it back; ``append`` keeps the published rows."""
+        path = f"{self.folder}/{table}"
+        rows.write.parquet(path)
+        earlier = self.published.tables[table][1] if append and table in self.published.tables else []
+        self.written[table] = (rows.schema.json(), [*earlier, path])
+        return self.read(table)
+
+    def write_split(self, feed: str, tagged: DataFrame) -> DataFrame:
+        """Write clean and rejected rows in one pass, as two tables of one schema."""
+        path = f"{self.folder}/{feed}"
+        tagged.write.partitionBy("dq_status").parquet(path)
+        for status, name in ((cleanse.VALID, "clean"), (cleanse.REJECTED, "rejected")):
+            self.written[f"{feed}_{name}"] = (tagged.schema.json(), [f"{path}/dq_status={status}"])
+        return read_files(self.spark, tagged.schema.json(), [path])
+
+    # ----------------------------------------------------------------- steps
+    def land(self) -> Iterator[str]:
+        """New files of both file feeds and new positions of the order log."""
+        for feed, source, system in (("reviews", "review_rows", landing.REVIEW_SOURCE_SYSTEM), ("traffic", "traffic_rows", landing.TRAFFIC_SOURCE_SYSTEM)):
+            loaded = self.published.read(f"{feed}_raw")
+            new = landing.land_records(self.raw(source), system, None if loaded is None else loaded.select("source_file"))
+            setattr(self, f"{feed}_landed", self.write(f"{feed}_raw", new, append=True))
+            yield f"{feed}_raw"
+        stored = self.published.read("orders_stream_raw")
+        new = messages.order_bronze(self.raw("order_messages"), F.lit(self.run_time).cast("timestamp"))
+        if stored is not None:
+            new = new.join(stored.select(messages.POSITION), messages.POSITION, "left_anti").select(new.columns)
+        self.order_positions = self.write("orders_stream_raw", new, append=True)
+        yield "orders_stream_raw"
+
+    def clean(self) -> Iterator[str]:
+        self.reviews_tagged = self.write_split("reviews", cleanse.clean_reviews(cleanse.normalize_column_names(self.reviews_landed)))
+        self.traffic_tagged = self.write_split("traffic", cleanse.clean_traffic(self.traffic_landed))
+        self.orders_tagged = self.write_split("orders", cleanse.tag_quality(self.orders_shredded, cleanse.order_rule()))
+        yield from (f"{feed}_{name}" for feed in ("reviews", "traffic", "orders") for name in ("clean", "rejected"))
+
+    def conform(self) -> Iterator[str]:
+        """Extend the stored mappings by new pairs, then link every record."""
+        for links, run, require in (
+            ("address_links", self.address_run, conform.require_address_map), ("segment_links", self.segment_run, conform.require_segment_map),
+        ):
+            require(run)
+            name, created = MAPPINGS[links], F.lit(self.run_time).cast("timestamp")
+            new = run.new_pairs.drop("is_new").withColumn("mapping_created_time", created)
+            if name not in self.published.tables:
+                self.write(name, self.feeds[links].select(new.columns).unionByName(new))
+            elif run.new_keys:
+                self.write(name, new, append=True)
+            else:
+                self.written[name] = self.published.tables[name]
+            yield name
+        self.address_map, self.segment_map = (self.read(name) for name in MAPPINGS.values())
+        self.store_reference = self.write("store_reference", self.store_reference)
+        self.reviews_enriched = self.write("reviews_enriched", self.reviews_enriched)
+        self.traffic_enriched = self.write("traffic_enriched", self.traffic_enriched)
+        missing = conform.rows_without_store(self.reviews_enriched) + conform.rows_without_store(self.traffic_enriched)
+        if missing:
+            raise conform.MappingError(f"{missing} enriched rows have no store")
+        yield from ("store_reference", "reviews_enriched", "traffic_enriched")
+
+    def dimensions(self) -> Iterator[str]:
+        self.calendar = self.write("dim_date", self.calendar)
+        self.road_dimension = self.write("dim_road_segment", self.road_dimension)
+        yield from ("dim_date", "dim_road_segment")
+
+    def stores(self) -> Iterator[str]:
+        """Take the day's store profiles up into the history; no changes write nothing."""
+        stored = self.published.read("dim_store")
+        if "store_profiles" in self.feeds:
+            self.store_history = self.write("dim_store", self.store_history)
+        elif stored is None:
+            history.require_unique_stores(self.store_reference)
+            self.store_history = self.write("dim_store", history.initial_dimension(self.store_reference, self.first_activity, self.run_time))
+        else:
+            history.validate_dimension(stored)
+            history.require_unique_stores(self.store_reference)
+            merged = history.merge_snapshot(stored, self.store_reference, self.first_activity, self.run_time)
+            if merged.changed or merged.opened:
+                self.store_history = self.write("dim_store", merged.dimension)
+            else:
+                self.store_history, self.written["dim_store"] = stored, self.published.tables["dim_store"]
+        yield "dim_store"
+
+    def facts(self) -> Iterator[str]:
+        """Write the facts once and check the keys of what was written."""
+        failed = []
+        for name, attribute in (("fact_orders", "fact_orders"), ("fact_customer_reviews", "fact_reviews"), ("fact_traffic_observations", "fact_traffic")):
+            fact = self.write(name, getattr(self, attribute))
+            setattr(self, attribute, fact)
+            if not star.fact_key_problems(fact, star.FACT_SPECS[name]).first()["passed"]:
+                failed.append(name)
+            yield name
+        if failed:
+            raise FactError(f"key validation failed for {', '.join(failed)}")
+
+    def rate(self) -> Iterator[str]:
+        self.scorecard = self.write("agg_store_performance", self.scorecard)
+        metrics.validate_scorecard(self.scorecard)
+        yield "agg_store_performance"
+
+    def check(self) -> Iterator[str]:
+        """All 25 checks on the written tables."""
+        audit.require_tables(self.written)
+        quality.require_passing(audit.audit_lake({name: self.read(name) for name in self.written}))
+        yield from ()
+
+    def run(self) -> list[tuple]:
+        """Run all steps and publish; the log's last row says whether the run was published.
+
+        A failed guard or check ends the run, with its message in the log.
+        """
+        steps = [
+            ("land", self.land), ("clean", self.clean), ("conform", self.conform), ("dimensions", self.dimensions),
+            ("store_history", self.stores), ("facts", self.facts), ("scorecard", self.rate), ("audit", self.check),
+        ]
+        log: list[tuple] = []
+        for order, (step, work) in enumerate(steps, start=1):
+            try:
+                for table in work():
+                    log.append((order, step, table, "written", self.read(table).count(), None))
+            except GUARDS as err:
+                return [*log, (order, step, None, "failed", None, str(err))]
+        self.published.publish(self.written)
+        return [*log, (len(steps) + 1, "publish", None, "published", len(self.written), None)]
+
+
+def require_published(log: list[tuple]) -> None:
+    """Fail with the reason if the run of this log was held back."""
+    *_, status, _, detail = log[-1]
+    if status != "published":
+        raise RefreshError(detail)
 
 
 def daily_refresh(spark: SparkSession, folder: str, run_time: dt.datetime | None = None) -> DataFrame:
-    """Run the whole chain into a fresh lake root and return its step log."""
-    root = new_workspace(spark, "lake")
-    log = run_refresh(Lake(spark, folder, run_time), root)
+    """Run the whole chain over the raw tables into a fresh lake and return its step log."""
+    feeds = {name: read_table(spark, folder, name) for name in RAW_TABLES}
+    published = PublishedTables(spark, new_workspace(spark, "lake"))
+    log = DailyRun(spark, feeds, published, run_time or dt.datetime.now()).run()
     return spark.createDataFrame(log, LOG_SCHEMA)
 
 
-def required_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each table the audit needs exists under ``root``."""
-    rows = [(t, path_exists(spark, f"{root}/{t}")) for t in REQUIRED_TABLES]
-    return spark.createDataFrame(rows, "table_name string, present boolean")
-
-
 def required_tables_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh into a fresh root, then report which required tables exist."""
-    root = new_workspace(spark, "lake")
-    run_refresh(Lake(spark, folder), root)
-    return required_tables(spark, root)
+    """Refresh into a fresh lake, then report which of the tables the audit needs were written."""
+    feeds = {name: read_table(spark, folder, name) for name in RAW_TABLES}
+    run = DailyRun(spark, feeds, PublishedTables(spark, new_workspace(spark, "lake")), dt.datetime.now())
+    run.run()
+    return spark.createDataFrame([(name, name in run.written) for name in audit.REQUIRED_TABLES], "table_name string, present boolean")
 
 
-def require_tables(spark: SparkSession, root: str) -> None:
-    missing = [r["table_name"] for r in required_tables(spark, root).filter(~F.col("present")).collect()]
-    if missing:
-        raise quality.AuditError(f"missing tables: {', '.join(missing)}")
+def store_performance(published: PublishedTables) -> DataFrame:
+    """The published scorecard, with the number of versions each store has had."""
+    versions = published.read("dim_store").groupBy("store_id").agg(F.count(F.lit(1)).alias("versions"))
+    return published.read("agg_store_performance").join(versions, "store_id")
