@@ -60,14 +60,23 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def tag_quality(df: DataFrame, rule: Column, status_column: str = "dq_status") -> DataFrame:
-    """Add 'valid' where the rule is true and 'rejected' where false or NULL."""
-    return df.withColumn(status_column, F.when(F.coalesce(rule, F.lit(False)), VALID).otherwise(REJECTED))
+def tag_quality(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Add ``dq_reasons``, the rules that a row fails, and ``dq_status``.
+
+    A rule that is NULL fails.  A row is 'valid' if it fails none, else 'rejected'.
+    """
+    failed = [F.when(~F.coalesce(rule, F.lit(False)), name) for name, rule in rules.items()]
+    reasons = df.withColumn("dq_reasons", F.array_compact(F.array(*failed)))
+    return reasons.withColumn("dq_status", F.when(F.size("dq_reasons") == 0, VALID).otherwise(REJECTED))
 
 
-def split_quality(tagged: DataFrame, status_column: str = "dq_status") -> tuple[DataFrame, DataFrame]:
-    """Clean and rejected frames of a tagged frame (same schema)."""
-    return tagged.filter(F.col(status_column) == VALID), tagged.filter(F.col(status_column) == REJECTED)
+def rejection_counts(tagged: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """``(rule, failed, failed_alone)`` per rule: rows that fail it, and those that fail no other."""
+    counts = [
+        F.struct(F.lit(name).alias("rule"), F.count_if(F.array_contains("dq_reasons", name)).alias("failed"), F.count_if(F.col("dq_reasons") == F.array(F.lit(name))).alias("failed_alone"))
+        for name in rules
+    ]
+    return tagged.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def quality_counts(tagged: DataFrame, status_column: str = "dq_status") -> DataFrame:
@@ -115,20 +124,20 @@ def type_reviews(records: DataFrame) -> DataFrame:
     )
 
 
-def review_rule() -> Column:
+def review_rules() -> dict[str, Column]:
     lat, lon = F.col("latitude"), F.col("longitude")
-    return (
-        ~_blank(F.col("reviewer_id"))
-        & F.col("store_address").isNotNull()
-        & F.col("rating").between(1, 5)
-        & (lat.isNull() | lat.between(-90, 90))
-        & (lon.isNull() | lon.between(-180, 180))
-    )
+    return {
+        "reviewer_id": ~_blank(F.col("reviewer_id")),
+        "store_address": F.col("store_address").isNotNull(),
+        "rating": F.col("rating").between(1, 5),
+        "latitude": lat.isNull() | lat.between(-90, 90),
+        "longitude": lon.isNull() | lon.between(-180, 180),
+    }
 
 
 def clean_reviews(records: DataFrame) -> DataFrame:
     """Typed reviews tagged with ``dq_status``."""
-    return tag_quality(type_reviews(records), review_rule())
+    return tag_quality(type_reviews(records), review_rules())
 
 
 # --------------------------------------------------------------------------
@@ -177,20 +186,20 @@ def type_traffic(records: DataFrame) -> DataFrame:
     return records.select(*out)
 
 
-def traffic_rule() -> Column:
-    return (
-        F.col("road_segment_id").isNotNull()
-        & F.col("event_time").isNotNull()
-        & (F.col("vehicle_count") >= 0)
-        & (F.col("average_speed") >= 0)
-        & F.col("gps_latitude").between(-90, 90)
-        & F.col("gps_longitude").between(-180, 180)
-    )
+def traffic_rules() -> dict[str, Column]:
+    return {
+        "road_segment_id": F.col("road_segment_id").isNotNull(),
+        "event_time": F.col("event_time").isNotNull(),
+        "vehicle_count": F.col("vehicle_count") >= 0,
+        "average_speed": F.col("average_speed") >= 0,
+        "gps_latitude": F.col("gps_latitude").between(-90, 90),
+        "gps_longitude": F.col("gps_longitude").between(-180, 180),
+    }
 
 
 def clean_traffic(records: DataFrame) -> DataFrame:
     """Typed traffic tagged with ``dq_status``."""
-    return tag_quality(type_traffic(records), traffic_rule())
+    return tag_quality(type_traffic(records), traffic_rules())
 
 
 # --------------------------------------------------------------------------
@@ -212,17 +221,17 @@ ORDER_INT_FIELDS = ["age", "order_history", "customer_rating"]
 ORDER_TIME_FIELDS = ["order_time", "delivery_time", "event_time", "ingestion_time"]
 ORDER_PAYLOAD_FIELDS = ORDER_TEXT_FIELDS + ORDER_DOUBLE_FIELDS + ORDER_INT_FIELDS + ORDER_TIME_FIELDS
 
-_CORRUPT = "_corrupt_payload"
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in ORDER_PAYLOAD_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+PAYLOAD_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in ORDER_PAYLOAD_FIELDS])
 MAX_LATENESS_HOURS = 48
 
 
 def parse_payload(payload: Column) -> Column:
-    """One pass of the JSON parser over the payload, all fields as text."""
-    return F.from_json(payload, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    """The payload as the first of two elements of an array, the second NULL, all fields as text.
+
+    The parser stops after the first value it finds.  Between brackets, a
+    payload of anything but one JSON value gives no array of two elements.
+    """
+    return F.from_json(F.concat(F.lit("["), payload, F.lit(",null]")), T.ArrayType(PAYLOAD_SCHEMA))
 
 
 def shred_orders(bronze: DataFrame, payload_column: str = "raw_payload") -> DataFrame:
@@ -231,14 +240,13 @@ def shred_orders(bronze: DataFrame, payload_column: str = "raw_payload") -> Data
     Invalid JSON and NULL payloads give NULL fields and ``is_valid_json``
     false; extra fields are ignored.
     """
-    parsed = bronze.withColumn("_payload", parse_payload(F.col(payload_column)))
+    parsed = bronze.withColumn("_parsed", parse_payload(F.col(payload_column)))
+    is_valid = F.coalesce(F.size("_parsed") == 2, F.lit(False))
+    parsed = parsed.withColumn("_payload", F.when(is_valid, F.get("_parsed", F.lit(0))))
 
     def p(name: str) -> Column:
         return F.col("_payload").getField(name)
 
-    # The parser takes blank text for no record and stops after the first object.
-    whole = F.col(payload_column).rlike(r"(?s)^\s*([^{\s].*|\{.*\}\s*)$")
-    is_valid = F.col(payload_column).isNotNull() & p(_CORRUPT).isNull() & whole
     typed: list[Column] = [F.col(c) for c in bronze.columns]
     typed.append(is_valid.alias("is_valid_json"))
     typed += [p(n).alias(n) for n in ORDER_TEXT_FIELDS]
@@ -274,21 +282,21 @@ def add_lateness(shredded: DataFrame) -> DataFrame:
     return shredded.withColumns({"lateness_hours": h, "is_late": h > 0})
 
 
-def order_rule(max_hours: float = MAX_LATENESS_HOURS) -> Column:
-    return (
-        ~_blank(F.col("order_id"))
-        & ~_blank(F.col("store_id"))
-        & (F.col("restaurant_id") == F.col("store_id"))
-        & (F.col("order_value") > 0)
-        & (F.col("delivery_distance") >= 0)
-        & F.col("customer_rating").between(1, 5)
-        & F.col("order_date").isNotNull()
-        & F.col("event_time").isNotNull()
-        & F.col("event_ingestion_time").isNotNull()
-        & F.col("lateness_hours").between(0, max_hours)
-    )
+def order_rules(max_hours: float = MAX_LATENESS_HOURS) -> dict[str, Column]:
+    return {
+        "order_id": ~_blank(F.col("order_id")),
+        "store_id": ~_blank(F.col("store_id")),
+        "restaurant_id": F.col("restaurant_id") == F.col("store_id"),
+        "order_value": F.col("order_value") > 0,
+        "delivery_distance": F.col("delivery_distance") >= 0,
+        "customer_rating": F.col("customer_rating").between(1, 5),
+        "order_date": F.col("order_date").isNotNull(),
+        "event_time": F.col("event_time").isNotNull(),
+        "event_ingestion_time": F.col("event_ingestion_time").isNotNull(),
+        "lateness_hours": F.col("lateness_hours").between(0, max_hours),
+    }
 
 
 def clean_orders(bronze: DataFrame) -> DataFrame:
     """Shredded orders with lateness, tagged with ``dq_status``."""
-    return tag_quality(add_lateness(shred_orders(bronze)), order_rule())
+    return tag_quality(add_lateness(shred_orders(bronze)), order_rules())

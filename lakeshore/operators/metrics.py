@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.functions.numeric import exact_decimal, exact_mean, round_half_up, safe_rate
+from lakeshore.functions.numeric import exact_mean, exact_sum, safe_rate
 
 ORDER_COUNTS = ["order_count", "unique_customers", "delayed_order_count", "late_arriving_order_count"]
 REVIEW_COUNTS = ["review_count", "negative_review_count"]
@@ -28,11 +28,11 @@ def order_metrics(clean_orders: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_if(F.col("delivery_delay") > 0).alias("delayed_order_count"),
         F.count_if(F.col("is_late")).alias("late_arriving_order_count"),
-        round_half_up(F.sum(exact_decimal("order_value")), 2).alias("total_revenue"),
-        round_half_up(exact_mean("order_value"), 2).alias("average_order_value"),
-        round_half_up(exact_mean("delivery_delay"), 2).alias("average_delivery_delay"),
-        round_half_up(exact_mean("customer_rating"), 2).alias("average_customer_rating"),
-        round_half_up(exact_mean("customer_satisfaction"), 2).alias("average_customer_satisfaction"),
+        exact_sum("order_value", 2).alias("total_revenue"),
+        exact_mean("order_value", 2).alias("average_order_value"),
+        exact_mean("delivery_delay", 2).alias("average_delivery_delay"),
+        exact_mean("customer_rating", 2).alias("average_customer_rating"),
+        exact_mean("customer_satisfaction", 2).alias("average_customer_satisfaction"),
     )
 
 
@@ -42,7 +42,7 @@ def review_metrics(enriched_reviews: DataFrame) -> DataFrame:
         .groupBy("store_id")
         .agg(
             F.count(F.lit(1)).alias("review_count"),
-            round_half_up(exact_mean("rating"), 2).alias("average_review_rating"),
+            exact_mean("rating", 2).alias("average_review_rating"),
             F.count_if(F.col("rating") <= NEGATIVE_RATING).alias("negative_review_count"),
         )
     )
@@ -54,9 +54,9 @@ def traffic_metrics(enriched_traffic: DataFrame) -> DataFrame:
         .groupBy("store_id")
         .agg(
             F.count(F.lit(1)).alias("traffic_observation_count"),
-            round_half_up(exact_mean("vehicle_count"), 2).alias("average_vehicle_count"),
-            round_half_up(exact_mean("average_speed"), 2).alias("average_traffic_speed"),
-            round_half_up(exact_mean("jam_density_index"), 4).alias("average_jam_density"),
+            exact_mean("vehicle_count", 2).alias("average_vehicle_count"),
+            exact_mean("average_speed", 2).alias("average_traffic_speed"),
+            exact_mean("jam_density_index", 4).alias("average_jam_density"),
             F.count_if(F.col("anomaly_label") == 1).alias("traffic_anomaly_count"),
         )
     )

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lakeshore.functions.numeric import exact_decimal, round_half_up, safe_rate
+from lakeshore.functions.numeric import exact_decimal, joined, parts, round_half_up, safe_rate
 from lakeshore.operators.joins import join_small
 
 # Share of the stores open in a month that count as underperforming.
@@ -61,10 +61,11 @@ def monthly_measures(fact_orders: DataFrame, reviews: DataFrame, traffic: DataFr
     (partial aggregation map-side), and the three small results are merged
     with one union and one more aggregation instead of two outer joins.
     """
+    revenue, large_revenue = parts("order_value")
     orders = fact_orders.filter(F.col("store_id").isNotNull()).groupBy("store_id", _month("date_key").alias("month")).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.count_if(F.col("is_delayed_delivery")).alias("delayed_order_count"),
-        F.sum(exact_decimal("order_value")).alias("_revenue"),
+        F.sum(revenue).alias("_revenue"), F.sum(large_revenue).alias("_large_revenue"),
         F.sum(exact_decimal("delivery_delay")).alias("_delay_sum"),
         F.count("delivery_delay").alias("_delay_n"),
         F.sum(F.col("customer_rating").cast("decimal(20,0)")).alias("_rating_sum"),
@@ -82,10 +83,10 @@ def monthly_measures(fact_orders: DataFrame, reviews: DataFrame, traffic: DataFr
         F.sum(exact_decimal("jam_density_index")).alias("_jam_sum"),
         F.count("jam_density_index").alias("_jam_n"),
     )
-    parts = [orders, review_rows, traffic_rows]
-    types = {c: t for part in parts for c, t in part.dtypes if c not in ("store_id", "month")}
+    feeds = [orders, review_rows, traffic_rows]
+    types = {c: t for part in feeds for c, t in part.dtypes if c not in ("store_id", "month")}
     union = None
-    for part in parts:
+    for part in feeds:
         filled = part.select("store_id", "month", *[
             (F.col(c) if c in part.columns else F.lit(None).cast(t)).alias(c) for c, t in types.items()
         ])
@@ -98,10 +99,11 @@ def _finish_measures(merged: DataFrame) -> DataFrame:
     def mean(total: str, n: str, places: int) -> F.Column:
         return F.when(F.col(n) > 0, round_half_up(F.col(total) / F.col(n), places))
 
+    total_revenue = joined(F.coalesce(F.col("_revenue"), F.lit(0).cast("decimal(38,12)")), "_large_revenue", 2)
     return merged.select(
         "store_id", "month", *COUNT_MEASURES,
-        round_half_up(F.coalesce(F.col("_revenue"), F.lit(0).cast("decimal(38,12)")), 2).alias("total_revenue"),
-        mean("_revenue", "order_count", 2).alias("average_order_value"),
+        total_revenue.alias("total_revenue"),
+        F.when(F.col("_large_revenue").isNull(), mean("_revenue", "order_count", 2)).otherwise(total_revenue / F.col("order_count")).alias("average_order_value"),
         mean("_delay_sum", "_delay_n", 2).alias("average_delivery_delay"),
         mean("_rating_sum", "_rating_n", 2).alias("average_customer_rating"),
         mean("_review_sum", "_review_n", 2).alias("average_review_rating"),

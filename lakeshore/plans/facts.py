@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.numeric import exact_decimal, round_half_up
+from lakeshore.functions.numeric import joined, parts
 from lakeshore.operators import metrics, quality, star
 from lakeshore.plans.lake import Lake
-from lakeshore.session import new_workspace
+from lakeshore.session import materialize, new_workspace
 from lakeshore.sources.sinks import replace_table
 
 # Names of the fact tables, as the lake stores them.
@@ -93,13 +93,12 @@ SCORECARD_COLUMNS = [
 
 
 def store_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate, replace and read back the per-store performance scorecard."""
-    card = Lake(spark, folder).scorecard
-    path = new_workspace(spark, "agg-store-performance")
-    replace_table(card, path)
-    written = spark.read.parquet(path)
+    """Write the per-store performance scorecard, and replace the table only if it is valid."""
+    written = materialize(Lake(spark, folder).scorecard, "scorecard")
     metrics.validate_scorecard(written)
-    return written.select(*SCORECARD_COLUMNS)
+    path = new_workspace(spark, "agg-store-performance")
+    replace_table(written, path)
+    return spark.read.parquet(path).select(*SCORECARD_COLUMNS)
 
 
 def scorecard_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,9 +142,10 @@ def weekday_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake(spark, folder)
     facts = facts_of(lake)
     days = lake.calendar.select("date_key", "day_of_week")
+    exact, large = parts("order_value")
     per_date = [
         facts["fact_orders"].groupBy("date_key").agg(
-            F.count(F.lit(1)).alias("orders"), F.sum(exact_decimal("order_value")).alias("_revenue")
+            F.count(F.lit(1)).alias("orders"), F.sum(exact).alias("_exact"), F.sum(large).alias("_large")
         ),
         facts["fact_customer_reviews"].groupBy("date_key").agg(F.count(F.lit(1)).alias("reviews")),
         facts["fact_traffic_observations"].groupBy("date_key").agg(
@@ -163,6 +163,6 @@ def weekday_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     out = out.fillna(0, subset=["orders", "reviews", "observations", "anomalies"])
     return out.select(
         "day_of_week", "day_name", F.col("orders").cast("bigint"),
-        round_half_up("_revenue", 2).alias("revenue"),
+        joined("_exact", "_large", 2).alias("revenue"),
         F.col("reviews").cast("bigint"), F.col("observations").cast("bigint"), F.col("anomalies").cast("bigint"),
     )

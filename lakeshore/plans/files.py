@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.numeric import exact_mean, round_half_up, safe_rate
+from lakeshore.functions.numeric import exact_mean, safe_rate
 from lakeshore.operators import cleanse
 from lakeshore.operators.sampling import exact_sample
 from lakeshore.plans.lake import Lake
@@ -69,16 +69,12 @@ def _silver(tagged: DataFrame) -> DataFrame:
 
 def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Typed reviews split into clean and rejected tables, read back together."""
-    path = new_workspace(spark, "reviews-silver")
-    write_quality_split(_silver(Lake(spark, folder).reviews_tagged), path)
-    return spark.read.parquet(path).select(*REVIEW_OUTPUT)
+    return write_quality_split(_silver(Lake(spark, folder).reviews_tagged), new_workspace(spark, "reviews-silver")).select(*REVIEW_OUTPUT)
 
 
 def clean_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Typed traffic split into clean and rejected tables, read back together."""
-    path = new_workspace(spark, "traffic-silver")
-    write_quality_split(_silver(Lake(spark, folder).traffic_tagged), path)
-    return spark.read.parquet(path).select(*TRAFFIC_OUTPUT)
+    return write_quality_split(_silver(Lake(spark, folder).traffic_tagged), new_workspace(spark, "traffic-silver")).select(*TRAFFIC_OUTPUT)
 
 
 def quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +88,17 @@ def quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and validity rule: rejected rows that fail it, and those that fail it alone."""
+    lake = Lake(spark, folder)
+    feeds = [
+        ("orders", lake.orders_tagged, cleanse.order_rules()), ("reviews", lake.reviews_tagged, cleanse.review_rules()),
+        ("traffic", lake.traffic_tagged, cleanse.traffic_rules()),
+    ]
+    parts = [cleanse.rejection_counts(tagged, rules).select(F.lit(feed).alias("feed"), "*") for feed, tagged, rules in feeds]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def lineage_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery: whether it was loaded or skipped, and its record count."""
     lake = Lake(spark, folder)
@@ -180,7 +187,7 @@ def review_rating_by_category(spark: SparkSession, folder: str) -> DataFrame:
     clean = Lake(spark, folder).reviews_clean
     stars = [F.count_if(F.col("rating") == s).alias(f"stars_{s}") for s in range(1, 6)]
     grouped = clean.groupBy("category").agg(
-        F.count(F.lit(1)).alias("reviews"), *stars, round_half_up(exact_mean("rating"), 2).alias("average_rating")
+        F.count(F.lit(1)).alias("reviews"), *stars, exact_mean("rating", 2).alias("average_rating")
     )
     return grouped.select(
         "category", "reviews", *[f"stars_{s}" for s in range(1, 6)],

@@ -55,7 +55,7 @@ class Lake:
 
     @cached_property
     def orders_tagged(self) -> DataFrame:
-        return materialize(cleanse.tag_quality(self.orders_shredded, cleanse.order_rule()), "orders-tagged")
+        return materialize(cleanse.tag_quality(self.orders_shredded, cleanse.order_rules()), "orders-tagged")
 
     @cached_property
     def orders_clean(self) -> DataFrame:

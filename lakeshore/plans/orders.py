@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.functions.numeric import exact_decimal, exact_mean, round_half_up, safe_rate
+from lakeshore.functions.numeric import exact_mean, exact_sum, joined, parts, safe_rate
 from lakeshore.operators import approx, cleanse
 from lakeshore.plans.lake import Lake
 from lakeshore.session import new_workspace
@@ -45,12 +45,12 @@ ORDER_SILVER_COLUMNS = [
     "ingestion_time", "ingestion_date", "source_system",
     *cleanse.ORDER_TEXT_FIELDS, *cleanse.ORDER_DOUBLE_FIELDS, *cleanse.ORDER_INT_FIELDS,
     "order_date", "delivery_date", "event_time", "event_ingestion_time", "lateness_hours", "is_late",
-    "silver_processed_time", "dq_status",
+    "silver_processed_time", "dq_reasons", "dq_status",
 ]
 
 
-def write_clean_orders(lake: Lake, path: str) -> dict[str, int]:
-    """Write the clean and rejected order tables (payload kept) and count them."""
+def write_clean_orders(lake: Lake, path: str) -> DataFrame:
+    """Write the clean and rejected order tables (payload kept) and read them back."""
     silver = lake.orders_tagged.withColumn("silver_processed_time", F.current_timestamp())
     return write_quality_split(silver.select(*ORDER_SILVER_COLUMNS), path)
 
@@ -58,9 +58,7 @@ def write_clean_orders(lake: Lake, path: str) -> dict[str, int]:
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine split of the orders; both tables are written, then read back."""
     lake = Lake(spark, folder)
-    path = new_workspace(spark, "orders-silver")
-    write_clean_orders(lake, path)
-    return spark.read.parquet(path).select(
+    return write_clean_orders(lake, new_workspace(spark, "orders-silver")).select(
         "kafka_partition", "kafka_offset", "order_id", "store_id", "restaurant_id", "customer_id",
         "order_value", "delivery_distance", "delivery_delay", "customer_rating", "customer_satisfaction",
         "order_date", "event_time", "event_ingestion_time", "lateness_hours", "is_late", "dq_status",
@@ -97,7 +95,7 @@ def store_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     clean = _trimmed_store(Lake(spark, folder).orders_clean)
     return clean.groupBy("store_id", "order_date").agg(
         F.count(F.lit(1)).alias("orders"),
-        round_half_up(F.sum(exact_decimal("order_value")), 2).alias("revenue"),
+        exact_sum("order_value", 2).alias("revenue"),
         F.count_if(F.col("delivery_delay") > 0).alias("delayed"),
         F.count_if(F.col("lateness_hours") > 0).alias("late_arriving"),
     )
@@ -106,15 +104,13 @@ def store_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def top_stores_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` stores with the largest clean-order revenue (a top-k report)."""
     clean = _trimmed_store(Lake(spark, folder).orders_clean)
-    per_store = clean.groupBy("store_id").agg(
-        F.sum(exact_decimal("order_value")).alias("_revenue"), F.count(F.lit(1)).alias("orders")
-    )
-    top = per_store.orderBy(F.col("_revenue").desc(), F.col("store_id").asc()).limit(k)
+    exact, large = parts("order_value")
+    per_store = clean.groupBy("store_id").agg(F.sum(exact).alias("_exact"), F.sum(large).alias("_large"), F.count(F.lit(1)).alias("orders"))
+    order = [F.col("_large").desc_nulls_last(), F.col("_exact").desc(), F.col("store_id").asc()]
+    top = per_store.orderBy(*order).limit(k)
     # The window sees only the k rows that survive the limit.
-    ranking = Window.orderBy(F.col("_revenue").desc(), F.col("store_id").asc())
     return top.select(
-        F.row_number().over(ranking).cast("int").alias("rank"), "store_id",
-        round_half_up("_revenue", 2).alias("revenue"), "orders",
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "store_id", joined("_exact", "_large", 2).alias("revenue"), "orders",
     )
 
 
@@ -124,7 +120,7 @@ def delay_by_conditions(spark: SparkSession, folder: str) -> DataFrame:
     grouped = clean.groupBy("traffic_condition", "weather_condition").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("delivery_delay") > 0).alias("delayed"),
-        round_half_up(exact_mean("delivery_delay"), 2).alias("average_delay"),
+        exact_mean("delivery_delay", 2).alias("average_delay"),
     )
     return grouped.select(
         "traffic_condition", "weather_condition", "orders", "delayed",

@@ -90,7 +90,7 @@ class DailyRun(Lake):
     def clean(self) -> Iterator[str]:
         self.reviews_tagged = self.write_split("reviews", cleanse.clean_reviews(cleanse.normalize_column_names(self.reviews_landed)))
         self.traffic_tagged = self.write_split("traffic", cleanse.clean_traffic(self.traffic_landed))
-        self.orders_tagged = self.write_split("orders", cleanse.tag_quality(self.orders_shredded, cleanse.order_rule()))
+        self.orders_tagged = self.write_split("orders", cleanse.tag_quality(self.orders_shredded, cleanse.order_rules()))
         yield from (f"{feed}_{name}" for feed in ("reviews", "traffic", "orders") for name in ("clean", "rejected"))
 
     def conform(self) -> Iterator[str]:

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+logger = logging.getLogger(__name__)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -25,29 +30,14 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table at ``path``, or an empty frame of ``schema`` if none yet."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def write_quality_split(tagged: DataFrame, path: str, status_column: str = "dq_status") -> dict[str, int]:
-    """Write clean and rejected rows in one pass and return both counts.
+def write_quality_split(tagged: DataFrame, path: str, status_column: str = "dq_status") -> DataFrame:
+    """Write clean and rejected rows in one pass, log both counts, and read the rows back.
 
     Rows are partitioned by ``status_column``, so ``<path>/dq_status=valid``
     and ``<path>/dq_status=rejected`` are the two tables, with one schema.
-    Counts come from an observation on the same write job.
     """
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     seen = Observation("quality_split")
-    observed = tagged.observe(
-        seen,
-        F.count_if(F.col(status_column) == "valid").alias("clean"),
-        F.count_if(F.col(status_column) == "rejected").alias("rejected"),
-    )
-    observed.write.mode("errorifexists").partitionBy(status_column).parquet(path)
-    counts = seen.get
-    return {"clean": counts.get("clean", 0) or 0, "rejected": counts.get("rejected", 0) or 0}
+    counts = [F.count_if(F.col(status_column) == status).alias(status) for status in ("valid", "rejected")]
+    tagged.observe(seen, *counts).write.mode("errorifexists").partitionBy(status_column).parquet(path)
+    logger.info("%s: %s", path, seen.get)
+    return tagged.sparkSession.read.schema(tagged.schema).parquet(path)

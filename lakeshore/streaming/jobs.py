@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators import cleanse
 from lakeshore.session import new_workspace
+from lakeshore.sources import messages as msg
 from lakeshore.sources.tables import read_table, table_path
 from lakeshore.streaming import orders as stream
 
@@ -70,8 +71,8 @@ def stream_order_dedup_watermark(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def positions_report(messages: DataFrame) -> DataFrame:
-    """Per log partition: delivered and stored positions, offsets and payload health.
+def positions_report(messages: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per log partition: delivered messages against the positions that the raw table stores.
 
     ``repeated_order_ids`` counts stored positions whose order id (valid JSON
     only) already occurred at an earlier position of any partition, earlier
@@ -83,16 +84,10 @@ def positions_report(messages: DataFrame) -> DataFrame:
     """
     partition_key = ["topic", "partition"]
     delivered = messages.groupBy(*partition_key).agg(F.count(F.lit(1)).alias("delivered"))
-    stored = messages.dropDuplicates(["topic", "partition", "offset"])
-    payload = F.col("value").cast("string")
-    corrupt = F.col("_p").getField("_corrupt_payload")
-    parsed = stored.select(
-        *partition_key, "offset", "timestamp", payload.isNull().alias("null_payload"),
-        cleanse.parse_payload(payload).alias("_p"),
-    ).select(
-        *partition_key, "offset", "timestamp", "null_payload",
-        (~F.col("null_payload") & corrupt.isNotNull()).alias("invalid_payload"),
-        F.when(~F.col("null_payload") & corrupt.isNull(), F.col("_p").getField("order_id")).alias("order_id"),
+    shredded = cleanse.shred_orders(raw.select(*msg.POSITION, "kafka_timestamp", "raw_payload"))
+    parsed = shredded.select(
+        F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"), F.col("kafka_timestamp").alias("timestamp"),
+        F.col("raw_payload").isNull().alias("null_payload"), (F.col("raw_payload").isNotNull() & ~F.col("is_valid_json")).alias("invalid_payload"), "order_id",
     )
     # One row per (order id, partition); both branches below reuse its shuffle.
     per_partition = parsed.groupBy("order_id", *partition_key).agg(
@@ -124,8 +119,8 @@ def positions_report(messages: DataFrame) -> DataFrame:
         .join(repeats, partition_key, "left")
         .select(
             *partition_key, "delivered",
-            F.col("stored").cast("bigint").alias("stored"),
-            (F.col("delivered") - F.col("stored")).cast("bigint").alias("replays_dropped"),
+            F.coalesce("stored", F.lit(0)).cast("bigint").alias("stored"),
+            (F.col("delivered") - F.coalesce("stored", F.lit(0))).cast("bigint").alias("replays_dropped"),
             "min_offset", "max_offset",
             F.col("null_payloads").cast("bigint").alias("null_payloads"),
             F.col("invalid_payloads").cast("bigint").alias("invalid_payloads"),
@@ -136,5 +131,6 @@ def positions_report(messages: DataFrame) -> DataFrame:
 
 def stream_order_positions_report(spark: SparkSession, folder: str) -> DataFrame:
     """What the drained raw table holds per log partition, against what was delivered."""
-    return positions_report(read_table(spark, folder, "order_messages"))
+    _, table = _drained(spark, folder, "stream-positions")
+    return positions_report(read_table(spark, folder, "order_messages"), stream.read_raw_table(spark, table))
 

@@ -54,6 +54,9 @@ RAW_ORDER_COLUMNS = [f.name for f in RAW_ORDER_SCHEMA.fields]
 # micro-batch every ten seconds until stopped.
 AVAILABLE_NOW = "available_now"
 ALWAYS_ON = "always_on"
+# Bounds of one micro-batch, so that a first drain of a long log is many batches.
+MAX_FILES = 1_000
+MAX_OFFSETS = 10_000_000
 ALWAYS_ON_INTERVAL = "10 seconds"
 
 
@@ -76,6 +79,16 @@ def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(_source_pattern(spark, source))
 
 
+def kafka_stream(spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int = MAX_OFFSETS) -> DataFrame:
+    """A Kafka topic from its earliest offset; needs Spark's Kafka package.
+
+    Messages that the broker has already deleted are skipped.
+    """
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    reader = reader.option("startingOffsets", "earliest").option("failOnDataLoss", "false")
+    return reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger)).load()
+
+
 def _message_schema(spark: SparkSession, source: str) -> T.StructType:
     """The stored message schema; ``key``/``value`` may be text or bytes."""
     stored = spark.read.parquet(source).schema
@@ -132,22 +145,24 @@ def append_new_positions(batch: DataFrame, table: str) -> int:
 
 def drain_orders(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     table: str,
     checkpoint: str,
     mode: str = AVAILABLE_NOW,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES,
 ) -> StreamingQuery:
     """Start the replay-safe drain of ``source`` into the raw order table.
 
+    ``source`` is a folder of message files, or any streaming DataFrame with
+    the message columns, such as :func:`kafka_stream`.
     ``available_now`` processes what the source holds and stops; the next
     start resumes from ``checkpoint``.  ``always_on`` runs a micro-batch
     every ten seconds until stopped.  Progress is checkpointed every batch.
     """
     create_raw_table(spark, table)
+    messages = message_stream(spark, source, max_files_per_trigger) if isinstance(source, str) else source
     writer = (
-        message_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda batch, _batch_id: append_new_positions(batch, table))
+        messages.writeStream.foreachBatch(lambda batch, _batch_id: append_new_positions(batch, table))
         .option("checkpointLocation", checkpoint)
     )
     if mode == AVAILABLE_NOW:

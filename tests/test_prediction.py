@@ -179,12 +179,14 @@ def test_model_beats_the_majority_guess_on_held_out_months(spark):
     labelled.unpersist()
 
 
-def test_expression_scores_equal_the_model_transform(spark):
+def test_expression_scores_equal_the_model_transform(spark, tmp_path):
     labelled = prediction.label_next_month(_grid(spark)).cache()
     model = prediction.fit_underperformance_model(labelled)
     rows = labelled.filter(F.col("month") >= dt.date(2023, 12, 1))
     ours = prediction.score(model, rows).select("store_id", "month", "underperform_probability")
-    spark_ml = model.transform(prediction._features(rows)).select(
+    # A loaded model has no training summary, which would hold the session and can't be sent to tasks.
+    model.save(str(tmp_path / "model"))
+    spark_ml = type(model).load(str(tmp_path / "model")).transform(prediction._features(rows)).select(
         "store_id", "month", vector_to_array("_probability")[1].alias("p")
     )
     joined = ours.join(spark_ml, ["store_id", "month"]).toPandas()
