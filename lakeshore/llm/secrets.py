@@ -30,8 +30,8 @@ ASSIGNED_VALUE = (
 )
 # Any other name.  A long word is a name only before an assignment sign, otherwise a value itself.
 NAMED = r"(?:[A-Za-z_.\-]{1,15}+|[A-Za-z_.\-]++(?=[\"'\s]{0,4}+[=:](?!=)))[\"'\s=:]{1,5}+"
-# Names are tried only at the start of a word, without backtracking.
-CANDIDATE = rf"(?<![A-Za-z0-9+/_\-])(?:{ASSIGNED}{ASSIGNED_VALUE}|{NAMED}{VALUE}|{VALUE})"
+# Names are tried only at their own start, without backtracking, so that long dotted words are read once.
+CANDIDATE = rf"(?<![A-Za-z0-9+/_\-])(?:(?<![\w.\-])(?:{ASSIGNED}{ASSIGNED_VALUE}|{NAMED}{VALUE})|{VALUE})"
 BEFORE = rf"^(?:{ASSIGNED}(?={ASSIGNED_VALUE}$)|{NAMED}(?={VALUE}$))"
 # Words, also joined ones as in paths and titles; numbers; UUIDs; dotted names, calls and subscripts in code.
 ORDINARY = (

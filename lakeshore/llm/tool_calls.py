@@ -23,15 +23,19 @@ JSON_TYPES = {"string": str, "integer": int, "number": (int, float), "boolean":
 
 
 def canonical(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """Compact JSON with sorted names; fails on numbers and characters that JSON text can't hold."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    text.encode()
+    return text
 
 
 def schema_faults(value: object, schema: dict, place: str = "$") -> list[str]:
     """Faults against ``type``, ``enum``, ``properties``, ``required``, ``additionalProperties`` and ``items``."""
-    expected = schema.get("type")
-    wrong_bool = isinstance(value, bool) and expected in ("integer", "number")
-    if expected and (wrong_bool or not isinstance(value, JSON_TYPES[expected])):
-        return [f"{place}: not of type {expected}"]
+    expected = schema.get("type", [])
+    expected = [expected] if isinstance(expected, str) else expected
+    allowed = [name for name in expected if isinstance(value, JSON_TYPES[name]) and not (isinstance(value, bool) and name in ("integer", "number"))]
+    if expected and not allowed:
+        return [f"{place}: not of type {' or '.join(expected)}"]
     faults = [f"{place}: not an allowed value"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -50,10 +54,11 @@ def check_arguments(tool: str | None, arguments: str | None, schemas: dict[str,
     """The arguments as canonical JSON, NULL if they can't be parsed, and all faults."""
     try:
         value = json.loads(arguments or "")
+        text = canonical(value)
     except (ValueError, RecursionError):
         return {"json": None, "faults": ["$: not JSON"]}
     faults = schema_faults(value, schemas[tool]) if tool in schemas else [f"unknown tool {tool}"]
-    return {"json": canonical(value), "faults": faults}
+    return {"json": text, "faults": faults}
 
 
 def place_calls(uses: pa.Table) -> pa.Table:
@@ -144,8 +149,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
 
     def numbered(rows: DataFrame, content: list[str]) -> DataFrame:
         same = Window.partitionBy("conv_id", "call_id").orderBy("turn", *content)
-        keyed = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-        return rows.select("conv_id", "turn", "call_id", *content).withColumn("copy", F.when(keyed, F.row_number().over(same)).otherwise(1))
+        rows = rows.select("conv_id", "turn", "call_id", *content)
+        keyed = rows.where("conv_id IS NOT NULL AND call_id IS NOT NULL").withColumn("copy", F.row_number().over(same))
+        return keyed.unionByName(rows.where("conv_id IS NULL OR call_id IS NULL").withColumn("copy", F.lit(1)))
 
     asked = scratch.save(numbered(calls, ["tool", "arguments"]).withColumn("checked", checked("tool", "arguments")))
     given = numbered(results, ["content"])
