@@ -8,13 +8,21 @@ executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm import decontaminate, language, mixing, secrets, simhash
 from lakeshore.llm.scratch import Scratch
 
 
+def set_aside(docs: DataFrame, result: str) -> tuple[DataFrame, list[Column]]:
+    """The documents with room for a column ``result``, and their own columns to select afterwards."""
+    kept = f"own_{result}"
+    while kept in docs.columns:
+        kept += "_"
+    return docs.withColumnRenamed(result, kept), [F.col(kept).alias(name) if name == result else F.col(f"`{name}`") for name in docs.columns]
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sets ``lang`` to the language of the text; texts without a letter go.
 
@@ -23,9 +31,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     model = language.train_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(language.LETTER))
-    judged = language.identify_language(docs, model)
+    free, own = set_aside(docs, "language")
+    judged = language.identify_language(free, model)
     known = judged.where(F.col("language.lang") != language.UNDETERMINED)
-    return known.withColumn("lang", F.col("language.lang")).select(docs.columns)
+    return known.withColumn("lang", F.col("language.lang")).select(own)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +44,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a considerable part is benchmark text."""
-    found = decontaminate.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(~decontaminate.is_contaminated()).select(docs.columns)
+    free, own = set_aside(docs, "found")
+    found = decontaminate.find_passages(free, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.where(~decontaminate.is_contaminated()).select(own)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
