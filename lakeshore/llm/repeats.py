@@ -1,14 +1,17 @@
 """Removing passages that also start in a document with a smaller id.
 
 An anchor, chosen by content alone, falls into every passage of the given
-length, so equal passages have equal anchors.  Passages are compared by 64-bit
-hashes, and in whole spans around an anchor wherever possible.
+length, so equal passages have equal anchors at equal places.  Neighbouring
+passages around one anchor are compared together, as a span.  Only where spans
+differ but share their core, the bytes that all their passages have in common,
+are they cut into narrower spans and compared again, down to single passages.
+Spans are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +24,12 @@ from lakeshore.llm.words import utf8_rows
 
 PASSAGE_BYTES = 50
 ANCHOR_BYTES = 16
+# Passages per span in each further comparison, the last one passage by passage.
+SPAN_WIDTHS = (6, 1)
 # An odd multiplier; powers of it weigh the bytes of a hashed run.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-SPAN_COLUMNS = ["anchor", "span", "first", "last", "doc_id", "row_key"]
-PASSAGE_COLUMNS = ["hash", "start", "doc_id", "row_key"]
+SPAN_COLUMNS = ["core", "span", "spot", "doc_id", "row_key"]
 KEPT = pa.struct({"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "sha256": pa.string(), "kept": pa.binary()})
 
 
@@ -62,26 +66,58 @@ def least_places(values: np.ndarray, width: int) -> np.ndarray:
     return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
+def pack_spots(first: np.ndarray, last: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """One number for the first and last passage start of a span and the place of its anchor."""
+    return anchor << 12 | (anchor - first) << 6 | (anchor - last)
+
+
+def unpack_spots(spots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    anchor = spots >> 12
+    return anchor - (spots >> 6 & 63), anchor - (spots & 63), anchor
+
+
+def span_hashes(passages: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The passages at both ends of a span cover it, so their hashes stand for all its bytes."""
+    return mix(passages[first] * MULTIPLIER + passages[last] + (last - first).astype(np.uint64))
+
+
 def anchored_spans(data: np.ndarray, passage: int = PASSAGE_BYTES) -> tuple[np.ndarray, ...]:
-    """Anchor hash, span hash, first and last passage start of every anchor.
+    """Core hash, span hash and spot of the passages around every anchor.
 
     The anchor of a passage is the least hashed run within it.  Passages in a
-    row with one anchor form a span.  Two passages at its ends cover a span, so
-    their hashes stand for all its bytes.
+    row with one anchor form a span, whose core is the anchor.
     """
     passages = run_hashes(data, passage)
     if not len(passages):
-        return (np.empty(0, np.int64),) * 4
+        return (np.empty(0, np.int64),) * 3
     runs = run_hashes(data, ANCHOR_BYTES)
     places = least_places(runs, passage - ANCHOR_BYTES + 1)
     first = np.flatnonzero(np.diff(places, prepend=-1))
     last = np.append(first[1:], len(passages)) - 1
-    spans = mix(passages[first] * MULTIPLIER + passages[last] + (last - first).astype(np.uint64))
-    return runs[places[first]].view(np.int64), spans.view(np.int64), first, last
+    return runs[places[first]].view(np.int64), span_hashes(passages, first, last).view(np.int64), pack_spots(first, last, places[first])
+
 
+def narrower_spans(data: np.ndarray, spots: np.ndarray, width: int, passage: int = PASSAGE_BYTES) -> tuple[np.ndarray, ...]:
+    """The listed spans, cut into spans of up to ``width`` passages, as in ``anchored_spans``.
 
-def cut_passages(text: bytes, first: np.ndarray, last: np.ndarray, passage: int = PASSAGE_BYTES) -> dict:
-    """What is left without the passages that start from ``first`` to ``last``, and how much went."""
+    Cuts lie at fixed distances before the anchor, so equal passages of two
+    texts fall into spans with equal cores.
+    """
+    first, last, anchor = unpack_spots(spots)
+    sizes = last - first + 1
+    anchors = np.repeat(anchor, sizes)
+    starts = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    step = (anchors - starts) // width
+    begins = np.flatnonzero((np.diff(step, prepend=-1) != 0) | (np.diff(anchors, prepend=-1) != 0))
+    first, last = starts[begins], starts[np.append(begins[1:], len(starts)) - 1]
+    anchor, step = anchors[begins], step[begins]
+    cores = mix(run_hashes(data, passage - width + 1)[anchor - step * width] + step.astype(np.uint64))
+    return cores.view(np.int64), span_hashes(run_hashes(data, passage), first, last).view(np.int64), pack_spots(first, last, anchor)
+
+
+def cut_passages(text: bytes, spots: np.ndarray, passage: int = PASSAGE_BYTES) -> dict:
+    """What is left without the passages of the listed spans, and how much went."""
+    first, last, _ = unpack_spots(spots)
     edges = np.zeros(len(text) + 1, np.int64)
     np.add.at(edges, first, 1)
     np.add.at(edges, last + passage, -1)
@@ -91,67 +127,61 @@ def cut_passages(text: bytes, first: np.ndarray, last: np.ndarray, passage: int
     return {"n_bytes": len(text), "n_removed": int(gone.sum()), "n_spans": spans, "sha256": hashlib.sha256(kept).hexdigest(), "kept": kept}
 
 
-def _batch(names: list[str], parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column).astype(np.int64)) for column in zip(*parts, strict=True)], names)
+def span_rows(width: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Makes the spans of ``(doc_id, row_key, text)`` rows, or narrower ones of the spans that the rows list."""
 
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            listed = [None] * len(batch) if width is None else batch[3]
+            for doc_id, row_key, text, spots in zip(batch[0].to_pylist(), batch[1].to_pylist(), utf8_rows(batch[2]), listed, strict=True):
+                data = np.frombuffer(text, np.uint8)
+                found = anchored_spans(data) if width is None else narrower_spans(data, spot_values(spots), width)
+                parts.append((*found, np.full(len(found[0]), doc_id), np.full(len(found[0]), row_key)))
+            if parts:
+                columns = [pa.array(np.concatenate(column).astype(np.int64)) for column in zip(*parts, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, SPAN_COLUMNS)
 
-def span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spans of ``(doc_id, row_key, text)`` rows."""
-    for batch in batches:
-        parts = []
-        for doc_id, row_key, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), utf8_rows(batch[2]), strict=True):
-            found = anchored_spans(np.frombuffer(text, np.uint8))
-            parts.append((*found, np.full(len(found[0]), doc_id), np.full(len(found[0]), row_key)))
-        if parts:
-            yield _batch(SPAN_COLUMNS, parts)
+    return make
 
 
-def passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and start of every passage in the listed spans of the rows."""
-    for batch in batches:
-        for doc_id, row_key, text, spans in zip(batch[0].to_pylist(), batch[1].to_pylist(), utf8_rows(batch[2]), batch[3], strict=True):
-            starts = np.concatenate([np.arange(first, last + 1) for first, last in span_ends(spans).T])
-            hashes = run_hashes(np.frombuffer(text, np.uint8), PASSAGE_BYTES)[starts].view(np.int64)
-            yield _batch(PASSAGE_COLUMNS, [(hashes, starts, np.full(len(starts), doc_id), np.full(len(starts), row_key))])
+def spot_values(spots: pa.ListScalar) -> np.ndarray:
+    return np.sort(spots.values.to_numpy()) if spots.is_valid else np.empty(0, np.int64)
 
 
-def span_ends(spans: pa.ListScalar) -> np.ndarray:
-    """First and last starts of a list of spans, as two rows."""
-    if not spans.is_valid:
-        return np.empty((2, 0), np.int64)
-    return np.array([spans.values.field(name).to_numpy() for name in ("first", "last")])
+def listed(spans: DataFrame) -> DataFrame:
+    """The spots of every text."""
+    return spans.groupBy("row_key").agg(F.collect_set("spot").alias("spots"))
 
 
-def repeated_spans(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """``row_key`` and the ``spans`` of passage starts that earlier documents have.
+def compare_spans(spans: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Spans that an earlier document has as a whole, and those to compare more closely.
 
-    A span that an earlier document has as a whole goes at once.  Only the
-    first document with a span is compared passage by passage, and only where
-    another span has the same anchor.
+    The latter are the spans of the first document that has them, where another
+    span has the same core.
     """
-    longs = ", ".join(f"{name} long" for name in SPAN_COLUMNS)
-    places = rows.mapInArrow(span_rows, longs)
-    shared = places.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    anchors = scratch.save(shared.select("anchor"))
-    hits = scratch.save(places.join(anchors, "anchor"))
-    scratch.drop(anchors)
+    cores = spans.groupBy("core").agg(*[take(name).alias(f"{end}_{name}") for name in ("doc_id", "span") for end, take in (("least", F.min), ("most", F.max))])
+    shared = scratch.save(cores.where("least_doc_id < most_doc_id").select("core", F.expr("least_span < most_span").alias("differs")))
+    hits = scratch.save(spans.join(shared, "core").drop("core"))
+    scratch.drop(shared)
     owners = hits.groupBy("span").agg(F.min("doc_id").alias("owner"))
-    owned = scratch.save(hits.join(owners, "span"))
+    judged = hits.join(owners, "span").where("doc_id > owner OR differs")
+    judged = scratch.save(judged.select("row_key", "spot", F.expr("doc_id > owner").alias("repeated")))
     scratch.drop(hits)
-    contested = owned.groupBy("anchor").agg(F.min("span").alias("least"), F.max("span").alias("most")).where("least < most")
-    compared = owned.where("doc_id = owner").join(contested.select("anchor"), "anchor")
+    return judged.where("repeated"), judged.where("NOT repeated")
 
-    def listed(spans: DataFrame) -> DataFrame:
-        return spans.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
-    texts = rows.join(listed(compared), "row_key").select(*rows.columns, "spans")
-    passages = scratch.save(texts.mapInArrow(passage_rows, ", ".join(f"{name} long" for name in PASSAGE_COLUMNS)))
-    earliest = passages.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    later = passages.join(earliest, "hash").where("doc_id > least").select("row_key", F.col("start").alias("first"), F.col("start").alias("last"))
-    found = scratch.save(listed(owned.where("doc_id > owner").select("row_key", "first", "last").unionByName(later)))
-    for table in (owned, passages):
-        scratch.drop(table)
-    return found
+def repeated_spans(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """``row_key`` and the ``spots`` of passages that earlier documents have."""
+    schema = ", ".join(f"{name} long" for name in SPAN_COLUMNS)
+    repeated, unsettled = compare_spans(rows.mapInArrow(span_rows(None), schema), scratch)
+    for width in SPAN_WIDTHS:
+        texts = rows.join(listed(unsettled), "row_key").select(*rows.columns, "spots")
+        spans = scratch.save(texts.mapInArrow(span_rows(width), schema))
+        settled, unsettled = compare_spans(spans, scratch)
+        scratch.drop(spans)
+        repeated = repeated.unionByName(settled)
+    return listed(repeated)
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -167,10 +197,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     keyed = docs.withColumn("_row_key", F.xxhash64(id_column, text_column))
     rows = keyed.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
     rows = rows.select(F.col(id_column).cast("long").alias("doc_id"), F.col("_row_key").alias("row_key"), F.col(text_column).alias("text"))
-    spans = repeated_spans(rows, Scratch(docs.sparkSession, "repeats")).toDF("_row_key", "_spans")
+    spans = repeated_spans(rows, Scratch(docs.sparkSession, "repeats")).toDF("_row_key", "_spots")
 
     @F.arrow_udf(from_arrow_type(KEPT))
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        return pa.array([cut_passages(text, *span_ends(found)) for text, found in zip(utf8_rows(texts), removed, strict=True)], KEPT)
+        return pa.array([cut_passages(text, spot_values(found)) for text, found in zip(utf8_rows(texts), removed, strict=True)], KEPT)
 
-    return keyed.join(spans, "_row_key", "left").withColumn("repeats", cut(F.col(text_column), F.col("_spans"))).drop("_row_key", "_spans")
+    return keyed.join(spans, "_row_key", "left").withColumn("repeats", cut(F.col(text_column), F.col("_spots"))).drop("_row_key", "_spots")
