@@ -26,6 +26,8 @@ PASSAGE_BYTES = 50
 ANCHOR_BYTES = 16
 # Passages per span in each further comparison, the last one passage by passage.
 SPAN_WIDTHS = (6, 1)
+# Short texts are hashed together, up to about this many bytes at once.
+GROUP_BYTES = 1 << 15
 # An odd multiplier; powers of it weigh the bytes of a hashed run.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -33,27 +35,33 @@ SPAN_COLUMNS = ["core", "span", "spot", "doc_id", "row_key"]
 KEPT = pa.struct({"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "sha256": pa.string(), "kept": pa.binary()})
 
 
-def run_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A mixed 64-bit hash of every run of ``length`` bytes, by doubling."""
-    if len(data) < length:
+def run_hashes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every run of ``ANCHOR_BYTES``, a power of two, by doubling."""
+    if len(data) < ANCHOR_BYTES:
         return np.empty(0, np.uint64)
-    power, have, total = data.astype(np.uint64) + np.uint64(1), 1, None
-    factor, done = MULTIPLIER, 0
+    runs, have, factor = data.astype(np.uint64), 1, MULTIPLIER
+    runs += np.uint64(1)
     with np.errstate(over="ignore"):
-        while True:
-            if length >> (have.bit_length() - 1) & 1:
-                total = power if total is None else total[: len(power) - done] * factor + power[done:]
-                done += have
-            if done == length:
-                break
-            power = power[:-have] * factor + power[have:]
-            have, factor = have * 2, factor * factor
-        return mix(total[: len(data) - length + 1])
+        while have < ANCHOR_BYTES:
+            longer = runs[:-have] * factor
+            longer += runs[have:]
+            runs, have, factor = longer, have * 2, factor * factor
+    return mix(runs)
+
+
+def hashes_at(runs: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the strings of ``length`` bytes at ``starts``, from the runs that cover them."""
+    total = np.zeros(len(starts), np.uint64)
+    for offset in [*range(0, length - ANCHOR_BYTES, ANCHOR_BYTES), length - ANCHOR_BYTES]:
+        total = mix(total * MULTIPLIER + runs[starts + offset])
+    return total
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(31))) * MULTIPLIER
-    return values ^ (values >> np.uint64(29))
+    values = values ^ (values >> np.uint64(31))
+    values *= MULTIPLIER
+    values ^= values >> np.uint64(29)
+    return values
 
 
 def least_places(values: np.ndarray, width: int) -> np.ndarray:
@@ -76,25 +84,27 @@ def unpack_spots(spots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return anchor - (spots >> 6 & 63), anchor - (spots & 63), anchor
 
 
-def span_hashes(passages: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+def span_hashes(runs: np.ndarray, first: np.ndarray, last: np.ndarray, passage: int) -> np.ndarray:
     """The passages at both ends of a span cover it, so their hashes stand for all its bytes."""
-    return mix(passages[first] * MULTIPLIER + passages[last] + (last - first).astype(np.uint64))
+    return mix(hashes_at(runs, first, passage) * MULTIPLIER + hashes_at(runs, last, passage) + (last - first).astype(np.uint64))
 
 
-def anchored_spans(data: np.ndarray, passage: int = PASSAGE_BYTES) -> tuple[np.ndarray, ...]:
+def anchored_spans(data: np.ndarray, sizes: np.ndarray, passage: int = PASSAGE_BYTES) -> tuple[np.ndarray, ...]:
     """Core hash, span hash and spot of the passages around every anchor.
 
-    The anchor of a passage is the least hashed run within it.  Passages in a
-    row with one anchor form a span, whose core is the anchor.
+    ``data`` holds texts of the given sizes one after the other.  The anchor of
+    a passage is the least hashed run within it.  Passages in a row with one
+    anchor form a span, whose core is the anchor.
     """
-    passages = run_hashes(data, passage)
-    if not len(passages):
+    starts = np.flatnonzero(np.arange(passage, len(data) + passage) <= np.repeat(np.cumsum(sizes), sizes))
+    if not len(starts):
         return (np.empty(0, np.int64),) * 3
-    runs = run_hashes(data, ANCHOR_BYTES)
-    places = least_places(runs, passage - ANCHOR_BYTES + 1)
-    first = np.flatnonzero(np.diff(places, prepend=-1))
-    last = np.append(first[1:], len(passages)) - 1
-    return runs[places[first]].view(np.int64), span_hashes(passages, first, last).view(np.int64), pack_spots(first, last, places[first])
+    runs = run_hashes(data)
+    places = least_places(runs, passage - ANCHOR_BYTES + 1)[starts]
+    begins = np.flatnonzero(np.diff(places, prepend=-1))
+    first, last = starts[begins], starts[np.append(begins[1:], len(starts)) - 1]
+    anchor = places[begins]
+    return runs[anchor].view(np.int64), span_hashes(runs, first, last, passage).view(np.int64), pack_spots(first, last, anchor)
 
 
 def narrower_spans(data: np.ndarray, spots: np.ndarray, width: int, passage: int = PASSAGE_BYTES) -> tuple[np.ndarray, ...]:
@@ -103,6 +113,8 @@ def narrower_spans(data: np.ndarray, spots: np.ndarray, width: int, passage: int
     Cuts lie at fixed distances before the anchor, so equal passages of two
     texts fall into spans with equal cores.
     """
+    if not len(spots):
+        return (np.empty(0, np.int64),) * 3
     first, last, anchor = unpack_spots(spots)
     sizes = last - first + 1
     anchors = np.repeat(anchor, sizes)
@@ -111,8 +123,9 @@ def narrower_spans(data: np.ndarray, spots: np.ndarray, width: int, passage: int
     begins = np.flatnonzero((np.diff(step, prepend=-1) != 0) | (np.diff(anchors, prepend=-1) != 0))
     first, last = starts[begins], starts[np.append(begins[1:], len(starts)) - 1]
     anchor, step = anchors[begins], step[begins]
-    cores = mix(run_hashes(data, passage - width + 1)[anchor - step * width] + step.astype(np.uint64))
-    return cores.view(np.int64), span_hashes(run_hashes(data, passage), first, last).view(np.int64), pack_spots(first, last, anchor)
+    runs = run_hashes(data)
+    cores = mix(hashes_at(runs, anchor - step * width, passage - width + 1) + step.astype(np.uint64))
+    return cores.view(np.int64), span_hashes(runs, first, last, passage).view(np.int64), pack_spots(first, last, anchor)
 
 
 def cut_passages(text: bytes, spots: np.ndarray, passage: int = PASSAGE_BYTES) -> dict:
@@ -127,20 +140,40 @@ def cut_passages(text: bytes, spots: np.ndarray, passage: int = PASSAGE_BYTES) -
     return {"n_bytes": len(text), "n_removed": int(gone.sum()), "n_spans": spans, "sha256": hashlib.sha256(kept).hexdigest(), "kept": kept}
 
 
+def text_groups(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
+    """The texts in groups of about ``GROUP_BYTES``; a longer text ends its group."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= GROUP_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def span_rows(width: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Makes the spans of ``(doc_id, row_key, text)`` rows, or narrower ones of the spans that the rows list."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            listed = [None] * len(batch) if width is None else batch[3]
-            for doc_id, row_key, text, spots in zip(batch[0].to_pylist(), batch[1].to_pylist(), utf8_rows(batch[2]), listed, strict=True):
-                data = np.frombuffer(text, np.uint8)
-                found = anchored_spans(data) if width is None else narrower_spans(data, spot_values(spots), width)
-                parts.append((*found, np.full(len(found[0]), doc_id), np.full(len(found[0]), row_key)))
+            parts, done = [], 0
+            for texts in text_groups(utf8_rows(batch[2])):
+                rows = batch.slice(done, len(texts))
+                done += len(texts)
+                sizes = np.array([len(text) for text in texts])
+                offsets = np.cumsum(sizes) - sizes
+                data = np.frombuffer(b"".join(texts), np.uint8)
+                if width is None:
+                    cores, spans, spots = anchored_spans(data, sizes)
+                else:
+                    spots = np.concatenate([spot_values(found) + (offset << 12) for found, offset in zip(rows[3], offsets, strict=True)])
+                    cores, spans, spots = narrower_spans(data, spots, width)
+                owner = np.searchsorted(offsets, spots >> 12, side="right") - 1
+                parts.append((cores, spans, spots - (offsets[owner] << 12), rows[0].to_numpy()[owner], rows[1].to_numpy()[owner]))
             if parts:
-                columns = [pa.array(np.concatenate(column).astype(np.int64)) for column in zip(*parts, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, SPAN_COLUMNS)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*parts, strict=True)], SPAN_COLUMNS)
 
     return make
 
