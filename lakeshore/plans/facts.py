@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.numeric import joined, parts
+from lakeshore.functions.numeric import exact_mean, joined, parts
 from lakeshore.operators import metrics, quality, star
 from lakeshore.plans.lake import Lake
 from lakeshore.session import materialize, new_workspace
@@ -166,3 +166,26 @@ def weekday_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
         joined("_exact", "_large", 2).alias("revenue"),
         F.col("reviews").cast("bigint"), F.col("observations").cast("bigint"), F.col("anomalies").cast("bigint"),
     )
+
+
+def delay_vs_road_congestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a store's deliveries run later on days when its roads are fuller."""
+    lake = Lake(spark, folder)
+    delays = lake.orders_clean.groupBy(F.trim("store_id").alias("store_id"), F.col("order_date").alias("day")).agg(exact_mean("delivery_delay", 2).alias("delay"))
+    jams = lake.traffic_enriched.groupBy("store_id", F.to_date("event_time").alias("day")).agg(exact_mean("jam_density_index", 4).alias("jam"))
+    return daily_correlation(delays.join(jams, ["store_id", "day"]))
+
+
+def daily_correlation(days: DataFrame) -> DataFrame:
+    """Means and correlation of the daily ``delay`` and ``jam`` of each store.
+
+    Days that lack a value don't count.  Fewer than three days, or a series
+    that never changes, have no correlation.
+    """
+    varied = (F.count(F.lit(1)) >= 3) & (F.min("delay") < F.max("delay")) & (F.min("jam") < F.max("jam"))
+    # corr() stops on a series that never changes.
+    correlation = F.try_divide(F.covar_pop("delay", "jam"), F.stddev_pop("delay") * F.stddev_pop("jam"))
+    return days.where("delay IS NOT NULL AND jam IS NOT NULL").groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("days"), exact_mean("delay", 6).alias("mean_delay"), exact_mean("jam", 6).alias("mean_jam"),
+        F.when(varied, F.round(correlation, 6)).alias("correlation"),
+    )

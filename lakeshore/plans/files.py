@@ -220,3 +220,50 @@ def exact_traffic_sample(spark: SparkSession, folder: str, n: int = 20_000, seed
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .schema(", ".join(f"`{c}` string" for c in cleanse.TRAFFIC_FIELDS)).csv(path)
     )
+
+
+def redelivery_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How every skipped delivery of a file differs from the loaded one of the same name.
+
+    Records are compared as whole rows of text, repeats counted.
+    """
+    lake = Lake(spark, folder)
+    reviews = compare_deliveries(lake.raw("review_rows"), cleanse.REVIEW_FIELDS)
+    traffic = compare_deliveries(lake.raw("traffic_rows"), cleanse.TRAFFIC_FIELDS)
+    return reviews.select(F.lit("reviews").alias("feed"), "*").unionByName(traffic.select(F.lit("traffic").alias("feed"), "*"))
+
+
+def compare_deliveries(records: DataFrame, fields: list[str]) -> DataFrame:
+    """Records in common, only loaded and only skipped, per later delivery of a file."""
+    # JSON leaves NULL fields out, so they differ from empty text.
+    record = F.sha2(F.to_json(F.struct(*fields)), 256).alias("record")
+    counts = records.groupBy("source_file", "delivered_time", record).agg(F.count(F.lit(1)).alias("n"))
+    sizes = records.groupBy("source_file", "delivered_time").agg(F.count(F.lit(1)).alias("size"))
+    loaded = sizes.groupBy("source_file").agg(F.min_by("size", "delivered_time").alias("loaded_size"), F.min("delivered_time").alias("loaded_time"))
+    placed = counts.join(loaded, "source_file")
+    first = placed.where("delivered_time = loaded_time").select("source_file", "record", F.col("n").alias("n_loaded"))
+    later = placed.where("delivered_time > loaded_time").join(first, ["source_file", "record"], "left")
+    unchanged = F.sum(F.least("n", F.coalesce("n_loaded", F.lit(0))))
+    return later.groupBy("source_file", "delivered_time").agg(
+        unchanged.alias("unchanged"), (F.max("loaded_size") - unchanged).alias("only_loaded"), (F.sum("n") - unchanged).alias("only_skipped"),
+    )
+
+
+def complaint_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often than average the reviews with a word are negative."""
+    return word_lift(Lake(spark, folder).reviews_clean.where("review IS NOT NULL").select("review", (F.col("rating") <= 2).alias("negative")))
+
+
+def word_lift(reviews: DataFrame) -> DataFrame:
+    """Reviews, negative reviews and lift of every word of ``(review, negative)`` rows.
+
+    A word is a run of letters and combining marks in lower case, counted once
+    per review.  The lift is NULL when no review is negative.
+    """
+    total, negative = reviews.agg(F.count(F.lit(1)), F.count_if("negative")).first()
+    found = F.array_distinct(F.regexp_extract_all(F.lower("review"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+    words = reviews.select(F.explode(found).alias("word"), "negative").groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if("negative").alias("negative_reviews"),
+    )
+    share = F.lit(negative / total if negative else None).cast("double")
+    return words.withColumn("lift", F.col("negative_reviews") / F.col("reviews") / share)

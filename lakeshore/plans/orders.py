@@ -166,3 +166,43 @@ def encode_order_messages(spark: SparkSession, folder: str) -> DataFrame:
     path = new_workspace(spark, "order-messages")
     msg.write_message_files(encoded, path)
     return msg.read_message_files(spark, path)
+
+
+def late_revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's orders and revenue of a day, as known at its end and finally.
+
+    A day ends at the next midnight UTC; orders that arrive from then on change
+    its figures.
+    """
+    clean = _trimmed_store(Lake(spark, folder).orders_clean).withColumn("event_date", F.to_date("event_time"))
+    in_time = F.col("event_ingestion_time") < F.date_add("event_date", 1).cast("timestamp")
+    return clean.groupBy("store_id", "event_date").agg(
+        F.count_if(in_time).alias("orders_at_close"),
+        F.coalesce(exact_sum(F.when(in_time, F.col("order_value")), 2), F.lit(0.0)).alias("revenue_at_close"),
+        F.count(F.lit(1)).alias("orders_final"),
+        exact_sum("order_value", 2).alias("revenue_final"),
+        F.max("event_ingestion_time").alias("last_arrival"),
+    )
+
+
+def recover_rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected orders, and which of them are valid with their restaurant id as store id.
+
+    Recovered orders are written to the clean table, all others stay rejected.
+    """
+    restored = write_quality_split(restore_store_ids(Lake(spark, folder).orders_tagged), new_workspace(spark, "orders-recovered"))
+    return restored.where("was_rejected").select(
+        "kafka_topic", "kafka_partition", "kafka_offset", "order_id", "store_id", (F.col("dq_status") == cleanse.VALID).alias("recovered"),
+    )
+
+
+def restore_store_ids(tagged: DataFrame) -> DataFrame:
+    """Judges orders again with ``restaurant_id``, which carries the same id, as store id.
+
+    ``was_rejected`` tells how they were judged before.  Orders that are still
+    rejected keep the store id they came with.
+    """
+    received = tagged.withColumns({"was_rejected": F.col("dq_status") == cleanse.REJECTED, "_received": F.col("store_id")})
+    judged = cleanse.tag_quality(received.withColumn("store_id", F.col("restaurant_id")), cleanse.order_rules())
+    kept = F.when(F.col("dq_status") == cleanse.VALID, F.col("store_id")).otherwise(F.col("_received"))
+    return judged.withColumn("store_id", kept).drop("_received")
