@@ -220,34 +220,36 @@ def monitor_lateness(spark: SparkSession, raw_table: str, output: str, checkpoin
 
 DEDUP_HOURS = 48
 DEDUP_COLUMNS = "order_id string, event_time timestamp, kafka_partition int, kafka_offset bigint"
+# Order ids share this many states, as a call of Python for every id would cost more than the work.
+DEDUP_GROUPS = 4_096
 
 
 def keep_spaced_orders(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keeps an order's messages that no kept one lies within 48 hours of.
+    """Keeps the messages of each order that no kept one lies within 48 hours of.
 
-    The state holds the kept event times, in microseconds, that a message
-    still in the watermark can be near.
+    The state holds, for all order ids of a group, the kept event times, in
+    microseconds, that a message still in the watermark can be near.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    near = DEDUP_HOURS * 3_600_000_000
-    kept = list(state.get[0]) if state.exists else []
-    rows = pd.concat(list(batches)).sort_values(["kafka_partition", "kafka_offset"])
-    times = rows["event_time"].to_numpy("datetime64[us]").astype("int64").tolist()
-    chosen = []
-    for time in times:
-        chosen.append(all(abs(time - other) > near for other in kept))
-        if chosen[-1]:
-            kept.append(time)
-    watermark = state.getCurrentWatermarkMs()
-    kept = [time for time in kept if time + near >= watermark * 1000]
-    if kept:
-        state.update((kept,))
-        state.setTimeoutTimestamp(max(watermark, (max(kept) + near) // 1000) + 1)
+    near, watermark = DEDUP_HOURS * 3_600_000_000, state.getCurrentWatermarkMs()
+    kept: dict[str, list[int]] = {}
+    for order_id, time in zip(*state.get, strict=True) if state.exists else ():
+        kept.setdefault(order_id, []).append(time)
+    if not state.hasTimedOut:
+        rows = pd.concat(list(batches)).sort_values(["kafka_partition", "kafka_offset"])
+        times = rows["event_time"].to_numpy("datetime64[us]").astype("int64").tolist()
+        chosen = []
+        for order_id, time in zip(rows["order_id"].tolist(), times, strict=True):
+            earlier = kept.setdefault(order_id, []) if isinstance(order_id, str) else []
+            chosen.append(all(abs(time - other) > near for other in earlier))
+            if chosen[-1]:
+                earlier.append(time)
+        yield rows.loc[chosen, ["order_id", "event_time", "kafka_partition", "kafka_offset"]]
+    needed = [(order_id, time) for order_id, times in kept.items() for time in times if time + near >= watermark * 1000]
+    if needed:
+        state.update(tuple(map(list, zip(*needed, strict=True))))
+        state.setTimeoutTimestamp(max(watermark, (max(time for _, time in needed) + near) // 1000) + 1)
     elif state.exists:
         state.remove()
-    yield rows.loc[chosen, ["order_id", "event_time", "kafka_partition", "kafka_offset"]]
 
 
 def orders_within_watermark(raw: DataFrame) -> DataFrame:
@@ -256,16 +258,16 @@ def orders_within_watermark(raw: DataFrame) -> DataFrame:
     A message is dropped only if a kept one with the same order id lies within
     48 hours of its event time, however the stream is cut into batches.
     Messages behind the watermark, 48 hours before the latest event, may be
-    dropped.  Messages without an order id repeat nothing and are grouped by
+    dropped.  Messages without an order id repeat nothing and are spread by
     their position.
     """
     shredded = cleanse.shred_orders(raw).filter(F.col("is_valid_json") & F.col("event_time").isNotNull())
-    position = F.when(F.col("order_id").isNull(), F.concat_ws("/", "kafka_partition", "kafka_offset"))
+    spread = F.coalesce("order_id", F.concat_ws("/", "kafka_partition", "kafka_offset"))
     return (
-        shredded.select("order_id", "event_time", "kafka_partition", "kafka_offset", position.alias("position"))
+        shredded.select("order_id", "event_time", "kafka_partition", "kafka_offset", F.pmod(F.xxhash64(spread), F.lit(DEDUP_GROUPS)).alias("id_group"))
         .withWatermark("event_time", f"{DEDUP_HOURS} hours")
-        .groupBy("order_id", "position")
-        .applyInPandasWithState(keep_spaced_orders, DEDUP_COLUMNS, "kept array<bigint>", "append", GroupStateTimeout.EventTimeTimeout)
+        .groupBy("id_group")
+        .applyInPandasWithState(keep_spaced_orders, DEDUP_COLUMNS, "order_ids array<string>, kept array<bigint>", "append", GroupStateTimeout.EventTimeTimeout)
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +87,31 @@ def test_dedup_within_watermark_law(spark, odd_folder):
 def _drained_table(spark, folder):
     _, table = jobs._drained(spark, folder, "test-dedup-source")
     return table
+
+
+class KeptState:
+    """The group state of one key, as Spark hands it to the function."""
+
+    exists, hasTimedOut, get = False, False, None
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def setTimeoutTimestamp(self, timestamp):
+        self.timeout = timestamp
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_one_state_keeps_many_orders_apart():
+    """Rows made up for the test: order ids that share a state, over two batches."""
+    columns = ["order_id", "event_time", "kafka_partition", "kafka_offset"]
+    day = lambda number: pd.Timestamp(2024, 1, number)
+    batches = [
+        [("a", day(1), 0, 1), ("b", day(1), 0, 2), ("a", day(2), 0, 3), (None, day(1), 0, 4), (None, day(1), 0, 5)],
+        [("b", day(2), 0, 6), ("a", day(4), 0, 7), ("c", day(2), 0, 8)],
+    ]
+    state = KeptState()
+    kept = [row for rows in batches for part in stream.keep_spaced_orders((0,), iter([pd.DataFrame(rows, columns=columns)]), state) for row in part["kafka_offset"]]
+    assert kept == [1, 2, 4, 5, 7, 8]
