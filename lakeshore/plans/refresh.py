@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakeshore.operators import audit, cleanse, conform, history, metrics, quality, star
 from lakeshore.plans.facts import FactError
 from lakeshore.plans.lake import Lake
-from lakeshore.session import new_workspace
+from lakeshore.session import COMPRESSION, new_workspace
 from lakeshore.sources import landing, messages
 from lakeshore.sources.published import PublishedTables, read_files
 from lakeshore.sources.tables import RAW_TABLES, read_table
@@ -59,18 +59,27 @@ class DailyRun(Lake):
     def write(self, table: str, rows: DataFrame, append: bool = False) -> DataFrame:
         """Write a table of this run and read it back; ``append`` keeps the published rows."""
         path = f"{self.folder}/{table}"
-        rows.write.parquet(path)
-        earlier = self.published.tables[table][1] if append and table in self.published.tables else []
-        self.written[table] = (rows.schema.json(), [*earlier, path])
+        rows.write.parquet(path, compression=COMPRESSION)
+        self.written[table] = (rows.schema.json(), [*(self.earlier_files(table) if append else []), path])
         return self.read(table)
 
+    def earlier_files(self, table: str) -> list[str]:
+        return self.published.tables[table][1] if table in self.published.tables else []
+
+    def added(self, table: str) -> DataFrame:
+        """The rows that this run wrote to a table."""
+        schema, paths = self.written[table]
+        return read_files(self.spark, schema, paths[-1:])
+
     def write_split(self, feed: str, tagged: DataFrame) -> DataFrame:
-        """Write clean and rejected rows in one pass, as two tables of one schema."""
-        path = f"{self.folder}/{feed}"
-        tagged.write.partitionBy("dq_status").parquet(path)
+        """Add clean and rejected rows to two tables of one schema, in one pass; returns both together."""
+        path, files = f"{self.folder}/{feed}", []
+        tagged.withColumn("split", F.col("dq_status")).write.partitionBy("split").parquet(path, compression=COMPRESSION)
         for status, name in ((cleanse.VALID, "clean"), (cleanse.REJECTED, "rejected")):
-            self.written[f"{feed}_{name}"] = (tagged.schema.json(), [f"{path}/dq_status={status}"])
-        return read_files(self.spark, tagged.schema.json(), [path])
+            paths = [*self.earlier_files(f"{feed}_{name}"), f"{path}/split={status}"]
+            self.written[f"{feed}_{name}"] = (tagged.schema.json(), paths)
+            files += paths
+        return read_files(self.spark, tagged.schema.json(), files)
 
     # ----------------------------------------------------------------- steps
     def land(self) -> Iterator[str]:
@@ -81,16 +90,15 @@ class DailyRun(Lake):
             setattr(self, f"{feed}_landed", self.write(f"{feed}_raw", new, append=True))
             yield f"{feed}_raw"
         stored = self.published.read("orders_stream_raw")
-        new = messages.order_bronze(self.raw("order_messages"), F.lit(self.run_time).cast("timestamp"))
-        if stored is not None:
-            new = new.join(stored.select(messages.POSITION), messages.POSITION, "left_anti").select(new.columns)
+        new = messages.order_bronze(self.raw("order_messages"), F.lit(self.run_time).cast("timestamp"), stored)
         self.order_positions = self.write("orders_stream_raw", new, append=True)
         yield "orders_stream_raw"
 
     def clean(self) -> Iterator[str]:
-        self.reviews_tagged = self.write_split("reviews", cleanse.clean_reviews(cleanse.normalize_column_names(self.reviews_landed)))
-        self.traffic_tagged = self.write_split("traffic", cleanse.clean_traffic(self.traffic_landed))
-        self.orders_tagged = self.write_split("orders", cleanse.tag_quality(self.orders_shredded, cleanse.order_rules()))
+        """Clean what this run landed; records of earlier runs are clean or rejected already."""
+        self.reviews_tagged = self.write_split("reviews", cleanse.clean_reviews(cleanse.normalize_column_names(self.added("reviews_raw"))))
+        self.traffic_tagged = self.write_split("traffic", cleanse.clean_traffic(self.added("traffic_raw")))
+        self.orders_tagged = self.write_split("orders", cleanse.clean_orders(self.added("orders_stream_raw")))
         yield from (f"{feed}_{name}" for feed in ("reviews", "traffic", "orders") for name in ("clean", "rejected"))
 
     def conform(self) -> Iterator[str]:

@@ -130,7 +130,7 @@ def append_new_positions(batch: DataFrame, table: str) -> int:
     already stored and adds none, since each append commits as one job.
     Returns the number of rows appended.
     """
-    rows = msg.order_bronze(batch).persist()
+    rows = msg.distinct_positions(msg.envelope(batch)).persist()
     try:
         if rows.isEmpty():
             return 0

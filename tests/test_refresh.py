@@ -10,6 +10,7 @@ import pytest
 from lakeshore.operators.cleanse import ORDER_PAYLOAD_FIELDS, REVIEW_FIELDS, TRAFFIC_FIELDS
 from lakeshore.plans.refresh import DailyRun, RefreshError, require_published, store_performance
 from lakeshore.session import new_workspace
+from lakeshore.sources.messages import order_bronze
 from lakeshore.sources.published import PublishedTables
 
 MESSAGE = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
@@ -111,3 +112,18 @@ def test_a_feed_without_records_is_no_error(spark):
     log = run.run()
     assert run.read("reviews_clean").isEmpty() and run.read("traffic_rejected").isEmpty()
     assert log[-1][1] == "audit" and "order" not in log[-1][5]
+
+
+def test_the_second_day_cleans_only_its_own_records(two_days):
+    (_, first), _, (_, second) = two_days
+    for name in ("orders_clean", "reviews_clean", "traffic_clean"):
+        (earlier,), files = first.tables[name][1], second.tables[name][1]
+        assert files[0] == earlier and len(files) == 2
+    assert second.read("orders_clean").count() == 5 and second.read("traffic_clean").count() == 4
+
+
+def test_late_positions_land_once(spark):
+    """A position before the newest stored one still lands, and copies land once."""
+    messages = lambda *numbers: spark.createDataFrame([order(number, "1", 1) for number in numbers], MESSAGE)
+    landed = order_bronze(messages(1, 2, 2, 3, 4, 4), stored=order_bronze(messages(1, 3)))
+    assert sorted(row["kafka_offset"] for row in landed.collect()) == [2, 4]
